@@ -8,6 +8,7 @@ tables; a live deployment passes the current time instead.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.sql import Column, SparkSession
@@ -49,7 +50,11 @@ def ntz(value: str | dt.datetime) -> Column:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job outputs."""
+    """The shared folder the cluster names for checkpoints and job outputs.
+
+    It is read from the session (``spark.checkpoint.dir``, or the folder set
+    with ``setCheckpointDir``). Jobs that checkpoint or publish files need it.
+    """
     root = None
     try:
         root = spark.sparkContext.getCheckpointDir()
@@ -57,6 +62,11 @@ def work_root(spark: SparkSession) -> str:
         root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own disk is shared by
+        # every task, so a fresh folder there serves as the checkpoint folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tankwatch-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder all executors share"

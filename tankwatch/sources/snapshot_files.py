@@ -30,7 +30,7 @@ def snapshot_lines(snapshot: DataFrame) -> DataFrame:
     for name, _ in SNAPSHOT_FIELDS:
         c = F.col(name)
         if name in VOLUME_FIELDS:
-            text = F.format_string("%.2f", c)
+            text = F.when(c.isNotNull(), F.format_string("%.2f", c))
         elif name == "last_updated":
             text = _time_text(c)
         else:
