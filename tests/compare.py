@@ -51,9 +51,9 @@ def canon(v):
     if isinstance(v, (dt.datetime, dt.date, str)):
         return v
     if isinstance(v, dict):
-        return tuple((k, canon(x)) for k, x in v.items())
+        return tuple(sorted((k, canon(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple((k, canon(x)) for k, x in v.asDict().items())
+        return tuple(sorted((k, canon(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
     return v
