@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tankwatch.config import ntz
 from tankwatch.schemas import ALARM_LOG, INVENTORY_LOG
 from tankwatch.sources.tables import Fleet
-from tankwatch.sql import oracle_queries
+from tankwatch.sql import query_sql
 from tankwatch.streaming.active_alarms import active_alarms_view, start_active_alarms
 from tankwatch.streaming.bucket_readings import start_bucket_readings
 from tankwatch.streaming.sources import read_stream
@@ -19,7 +19,7 @@ from tests.compare import assert_same
 from tests.conftest import data_dir
 
 TABLES = os.path.join(data_dir(), "sf0.001")
-SQL = oracle_queries()
+SQL = query_sql()
 
 
 def split_into_parts(spark, table, schema, folder, parts=3):
