@@ -401,8 +401,8 @@ def active_alarms(
     spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF, ignore_codes: Sequence[int] = IGNORED_ALARM_CODES
 ) -> DataFrame:
     """Current alarm versions that are active today."""
-    current = alarm_ops.current_alarm_versions(Fleet(spark, tables_dir).alarm_log)
-    return alarm_ops.active_alarms(current, ntz(as_of), ignore_codes)
+    recent = alarm_ops.versions_since_day_start(Fleet(spark, tables_dir).alarm_log, ntz(as_of))
+    return alarm_ops.active_alarms(alarm_ops.current_alarm_versions(recent), ntz(as_of), ignore_codes)
 
 
 def _decoded(fleet: Fleet) -> DataFrame:

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from tankwatch.config import IGNORED_ALARM_CODES
 from tankwatch.functions.labels import device_label
-from tankwatch.operators.alarms import active_alarms, current_alarm_versions, decode_alarms
+from tankwatch.operators.alarms import (
+    active_alarms,
+    current_alarm_versions,
+    decode_alarms,
+    versions_since_day_start,
+)
 from tankwatch.operators.ordering import natural_order
 
 REPORT_COLUMNS = [
@@ -36,7 +41,7 @@ def alarm_rows(
     ignore_codes: Sequence[int] = IGNORED_ALARM_CODES,
 ) -> DataFrame:
     """Today's active alarms, decoded, unordered: current versions, filter, lookups, label."""
-    current = current_alarm_versions(alarm_log)
+    current = current_alarm_versions(versions_since_day_start(alarm_log, as_of))
     decoded = decode_alarms(active_alarms(current, as_of, ignore_codes), codes, categories, devices, statuses, sites)
     return decoded.withColumn("device", device_label("device_type", "device")).select(*REPORT_COLUMNS)
 

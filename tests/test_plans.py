@@ -57,3 +57,8 @@ def test_day_range_reaches_the_scan(spark):
 def test_alarm_code_tables_are_broadcast(spark):
     plan = plan_text(jobs.alarm_report(spark, TABLES))
     assert plan.count("BroadcastExchange") >= 4
+
+
+def test_alarm_history_is_cut_at_the_scan(spark):
+    plan = plan_text(jobs.alarm_report(spark, TABLES))
+    assert "GreaterThanOrEqual(last_updated,2026-03-14T00:00)" in plan
