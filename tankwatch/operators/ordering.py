@@ -15,50 +15,63 @@ from pyspark.sql import functions as F
 
 from tankwatch.functions.natural import natural_sort_key
 
-# monotonically_increasing_id() puts the partition index in the upper 31 bits.
-_PARTITION_SHIFT = 33
-
-
 def with_ordinal(
     df: DataFrame,
     order: Sequence[Column | str],
     ordinal: str = "ordinal",
     total: str | None = None,
     num_partitions: int | None = None,
+    group: Sequence[str] = (),
 ) -> DataFrame:
-    """Number rows 0..n-1 in the given order (optionally adding the row count ``total``).
-
-    Rows are range-partitioned and sorted on the order, then each row takes its
-    partition index and its position within the partition. The numbered rows
-    are checkpointed to the shared checkpoint folder, so the per-partition
-    counts and the rows they offset come from one evaluation, even if the
-    input is recomputed after an executor loss. With a total order the result
-    does not depend on how the input is split.
+    """Number rows 0..n-1 in the given order, within each ``group`` if one is given.
+
+    Rows are range-partitioned and sorted on (group, order), then each row takes
+    its partition index and its position within the partition. The numbered
+    rows are checkpointed to the shared checkpoint folder, so the counts and
+    the rows they offset come from one evaluation even if the input is
+    recomputed after an executor loss. A table of row counts per (partition,
+    group) supplies each row's offset: the rows of its group in earlier
+    partitions. A large group therefore spreads over many partitions instead
+    of one task. ``total`` adds the row count of the row's group.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*[F.col(g) for g in group], *order]
     numbered = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    local = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), _PARTITION_SHIFT)
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the window below runs over the partition count, not the data.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = numbered.groupBy("_part", *group).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
+    )
+    # Per group, one row per partition holding it: bounded by the partition count.
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_part",
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy()).alias("_total"),
+        F.sum("_n").over(Window.partitionBy(*group)).alias("_total"),
+        "_first",
     )
-    out = numbered.join(F.broadcast(offsets), "_part", "inner").withColumn(
-        ordinal, (F.col("_offset") + local).cast("bigint")
+    cond = numbered["_part"] == offsets["_part"]
+    for i, g in enumerate(group):
+        cond = cond & numbered[g].eqNullSafe(offsets[f"_g{i}"])
+    if not group:
+        offsets = F.broadcast(offsets)
+    joined = numbered.join(offsets, cond, "inner")
+    out = joined.select(
+        *[numbered[c] for c in df.columns],
+        (F.col("_offset") + F.col("_row") - F.col("_first")).cast("bigint").alias(ordinal),
+        F.col("_total").cast("bigint").alias("_total"),
     )
     if total:
-        out = out.withColumn(total, F.col("_total").cast("bigint"))
-    return out.drop("_part", "_row", "_offset", "_total")
+        out = out.withColumnRenamed("_total", total)
+    else:
+        out = out.drop("_total")
+    return out
 
 
 def order_by_site(snapshot: DataFrame) -> DataFrame:
@@ -106,9 +119,9 @@ def resequence_rows(
 
 
 def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str = "ordinal") -> DataFrame:
-    """0-based position within each group (a window per group; groups here are a site's tanks)."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
+    """0-based position within each group, by ``order`` (see ``with_ordinal``)."""
+    out = with_ordinal(df, order, ordinal=name, group=group)
+    return out.withColumn(name, F.col(name).cast("int"))
 
 
 def align_by_position(left: DataFrame, right: DataFrame, on: Sequence[str] = ("site_id", "ordinal")) -> DataFrame:

@@ -73,3 +73,33 @@ def test_latest_readings_equals_join_on_maximum(spark, rows):
     expected = df.join(newest, [*TANK_KEY, "last_updated"], "left_semi")
     got = latest_readings(df)
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.sampled_from([None, 1, 1, 1, 1, 2, 3]), st.integers(0, 1000)), min_size=1, max_size=80, unique_by=lambda t: t[1]),
+    st.integers(1, 6),
+)
+def test_numbering_within_groups_spreads_a_hot_group(spark, rows, parts):
+    from tankwatch.operators.ordering import number_within
+
+    df = spark.createDataFrame(rows, "g long, v int").repartition(parts)
+    got = {(r.g, r.v): r.ordinal for r in number_within(df, ["g"], ["v"]).collect()}
+    expected = {}
+    for g in {g for g, _ in rows}:
+        for i, v in enumerate(sorted(v for gg, v in rows if gg == g)):
+            expected[(g, v)] = i
+    assert got == expected
+
+
+def test_order_by_site_positions(spark):
+    import os
+
+    from tankwatch import jobs
+    from tests.conftest import data_dir
+
+    rows = jobs.order_by_site(spark, os.path.join(data_dir(), "sf0.01")).collect()
+    ordered = sorted(rows, key=lambda r: r.ordinal)
+    assert [r.ordinal for r in ordered] == list(range(len(rows)))
+    keys = [(-1 if r.site_id is None else r.site_id) for r in ordered]
+    assert keys == sorted(keys)
