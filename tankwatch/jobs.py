@@ -509,10 +509,9 @@ def tank_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 def align_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each site's n-th roster tank beside its n-th setup record."""
     fleet = Fleet(spark, tables_dir)
-    left = master_plans.numbered_roster(fleet.storage_units, fleet.sites).select(
-        "site_id", "ordinal", "storage_id", "tank_name"
-    )
-    right = master_plans.numbered_setup(fleet.export_lines).select("site_id", "ordinal", "line_no", "capacity")
+    roster, setup, _ = master_plans.numbered_inputs(fleet.storage_units, fleet.sites, fleet.export_lines)
+    left = roster.select("site_id", "ordinal", "storage_id", "tank_name")
+    right = setup.select("site_id", "ordinal", "line_no", "capacity")
     return ordering.align_by_position(left, right).select(
         "site_id", "ordinal", "storage_id", "tank_name", "line_no", "capacity"
     )

@@ -11,21 +11,59 @@ from tankwatch.schemas import MASTER_FIELDS, SETUP_MEASURES
 from tankwatch.sources.setup_exports import read_alarm_levels, read_tank_setup
 
 
-def numbered_roster(storage: DataFrame, sites: DataFrame) -> DataFrame:
-    """Roster tanks of known sites numbered per site from 0 by storage id."""
+def numbered_inputs(storage: DataFrame, sites: DataFrame, export_lines: DataFrame):
+    """(roster, setup, sheet), each numbered per site from 0, in one numbering pass.
+
+    Roster tanks of known sites are numbered by storage id, setup records by
+    line number, and alarm-sheet lines by file and line. The three inputs are
+    tagged and numbered together within (input, site), so the rows are range
+    partitioned and checkpointed once rather than three times.
+    """
     roster = tank_roster(storage, sites).where(F.col("site_id").isNotNull())
-    return number_within(roster, ["site_id"], ["storage_id"])
+    setup = read_tank_setup(export_lines)
+    sheet = read_alarm_levels(export_lines).where(F.col("site_id").isNotNull())
+    roster_cols = ["storage_type_id", "storage_id", "tank_name", "product_name", "store_name"]
+    setup_cols = ["line_no", *SETUP_MEASURES]
+    roster_item = F.struct(*[F.col(c) for c in roster_cols])
+    setup_item = F.struct(*[F.col(c) for c in setup_cols])
+    sheet_item = F.struct(F.col("water_level_limit"))
 
+    items = {
+        "roster": (roster, roster_item),
+        "setup": (setup, setup_item),
+        "sheet": (sheet, sheet_item),
+    }
+    item_types = {name: df.select(item.alias("i")).schema["i"].dataType for name, (df, item) in items.items()}
 
-def numbered_setup(export_lines: DataFrame) -> DataFrame:
-    """Setup records numbered per site from 0 by line number."""
-    return number_within(read_tank_setup(export_lines), ["site_id"], ["line_no"])
+    def tagged(side: str, file_col, pos_col: str) -> DataFrame:
+        df, item = items[side]
+        return df.select(
+            F.lit(side).alias("_side"),
+            "site_id",
+            file_col.alias("_file"),
+            F.col(pos_col).alias("_pos"),
+            *[
+                (item if name == side else F.lit(None).cast(item_types[name])).alias(f"_{name}")
+                for name in items
+            ],
+        )
 
+    union = (
+        tagged("roster", F.lit(""), "storage_id")
+        .unionByName(tagged("setup", F.lit(""), "line_no"))
+        .unionByName(tagged("sheet", F.col("file_name"), "line_no"))
+    )
+    numbered = number_within(union, ["_side", "site_id"], ["_file", "_pos"])
 
-def numbered_sheet(export_lines: DataFrame) -> DataFrame:
-    """Alarm-sheet lines numbered per site from 0 by file and line."""
-    sheet = read_alarm_levels(export_lines).where(F.col("site_id").isNotNull())
-    return number_within(sheet, ["site_id"], ["file_name", "line_no"])
+    def side(name: str, cols: list[str]) -> DataFrame:
+        rows = numbered.where(F.col("_side") == name)
+        return rows.select("site_id", "ordinal", *[F.col(f"_{name}.{c}").alias(c) for c in cols])
+
+    return (
+        side("roster", roster_cols),
+        side("setup", setup_cols),
+        side("sheet", ["water_level_limit"]),
+    )
 
 
 def build_tank_master(storage: DataFrame, sites: DataFrame, export_lines: DataFrame) -> DataFrame:
@@ -36,9 +74,8 @@ def build_tank_master(storage: DataFrame, sites: DataFrame, export_lines: DataFr
     joins on (site, position) keep a position present in only some inputs,
     and a site without tanks keeps its name-only roster row.
     """
-    roster = numbered_roster(storage, sites)
-    setup = numbered_setup(export_lines).select("site_id", "ordinal", *SETUP_MEASURES)
-    sheet = numbered_sheet(export_lines).select("site_id", "ordinal", "water_level_limit")
+    roster, setup, sheet = numbered_inputs(storage, sites, export_lines)
+    setup = setup.select("site_id", "ordinal", *SETUP_MEASURES)
     aligned = roster.join(setup, ["site_id", "ordinal"], "full").join(sheet, ["site_id", "ordinal"], "full")
     empty_sites = tank_roster(storage, sites).where(F.col("site_id").isNull())
     for name in SETUP_MEASURES:
