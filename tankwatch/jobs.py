@@ -297,13 +297,22 @@ def threshold_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threshold_ops.threshold_map(Fleet(spark, tables_dir).warning_thresholds)
 
 
-def _warning_levels(fleet: Fleet) -> DataFrame:
-    return level_plans.build_warning_levels(_snapshot(fleet), fleet.warning_thresholds)
+def _warning_levels(fleet: Fleet, exemptions: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    return level_plans.build_warning_levels(_snapshot(fleet), fleet.warning_thresholds, exemptions)
 
 
-def build_warning_levels(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Build the per-tank warning levels and overwrite the pipe-separated level file."""
-    levels = _warning_levels(Fleet(spark, tables_dir))
+def build_warning_levels(
+    spark: SparkSession,
+    tables_dir: str,
+    out_path: str | None = None,
+    exemptions: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Build the per-tank warning levels and overwrite the pipe-separated level file.
+
+    The stored level file carries no manifold exemption; pass ``exemptions``
+    to zero the levels of exempt manifold members as the dashboard does.
+    """
+    levels = _warning_levels(Fleet(spark, tables_dir), exemptions)
     level_files.write_warning_levels(levels, out_path or fresh_path(spark, "warning_levels"))
     return levels
 

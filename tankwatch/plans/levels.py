@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tankwatch.operators.ordering import natural_order
 from tankwatch.operators.snapshot import project_tanks

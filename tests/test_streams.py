@@ -11,7 +11,7 @@ from tankwatch.schemas import ALARM_LOG, INVENTORY_LOG
 from tankwatch.sources.tables import Fleet
 from tankwatch.sql import query_sql
 from tankwatch.streaming.active_alarms import active_alarms_view, start_active_alarms
-from tankwatch.streaming.bucket_readings import start_bucket_readings
+from tankwatch.streaming.bucket_readings import closed_buckets, start_bucket_readings
 from tankwatch.streaming.sources import read_stream
 from tankwatch.streaming.stale_sites import stale_sites_view, start_stale_sites
 from tankwatch.streaming.tank_status import start_tank_status, tank_status_view
@@ -93,4 +93,4 @@ def test_bucket_stream_in_one_trigger_matches_batch_twin(spark, scratch_dir):
     work = os.path.join(scratch_dir, "work")
     stream = read_stream(spark, TABLES, INVENTORY_LOG, file_glob="inventory_log.parquet")
     start_bucket_readings(stream, f"{work}/sink", f"{work}/checkpoint").awaitTermination()
-    assert_same(spark.read.parquet(f"{work}/sink"), TABLES, SQL["stream_bucket_readings"])
+    assert_same(closed_buckets(spark, f"{work}/sink"), TABLES, SQL["stream_bucket_readings"])
