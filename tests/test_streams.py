@@ -94,3 +94,71 @@ def test_bucket_stream_in_one_trigger_matches_batch_twin(spark, scratch_dir):
     stream = read_stream(spark, TABLES, INVENTORY_LOG, file_glob="inventory_log.parquet")
     start_bucket_readings(stream, f"{work}/sink", f"{work}/checkpoint").awaitTermination()
     assert_same(closed_buckets(spark, f"{work}/sink"), TABLES, SQL["stream_bucket_readings"])
+
+
+def _land(spark, rows, schema, folder, name):
+    """Write rows as one new Parquet file directly in the stream's folder."""
+    staging = os.path.join(os.path.dirname(folder), "staging", name)
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(staging)
+    os.makedirs(folder, exist_ok=True)
+    for f in os.listdir(staging):
+        if f.endswith(".parquet"):
+            os.link(os.path.join(staging, f), os.path.join(folder, f"{name}-{f}"))
+
+
+def test_late_older_reading_never_replaces_a_newer_one(spark, scratch_dir):
+    import datetime as dt
+
+    from tankwatch.schemas import SITES, STORAGE_UNITS, WARNING_THRESHOLDS
+
+    # Made-up readings: the newest arrives first, an older one arrives in a later trigger.
+    new_t, old_t = dt.datetime(2026, 3, 14, 12, 0), dt.datetime(2026, 3, 14, 9, 0)
+
+    def reading(t, vol):
+        return (1, 1, 100, t, t, vol, vol, 100.0, 0.0, 0.0, 1.0, 50.0)
+
+    landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+    storage = spark.createDataFrame([(1, 1, 100, "TANK 1", "REGULAR", None, 1000.0)], STORAGE_UNITS)
+    sites = spark.createDataFrame([(1, "Store 1", None, True, 1, 1)], SITES)
+    thresholds = spark.createDataFrame([("Store 1", "Regular", 300)], WARNING_THRESHOLDS)
+
+    def run():
+        stream = read_stream(spark, landing, INVENTORY_LOG)
+        start_tank_status(stream, f"{work}/sink", f"{work}/checkpoint").awaitTermination()
+        return tank_status_view(spark, f"{work}/sink", storage, sites, thresholds).collect()
+
+    _land(spark, [reading(new_t, 800.0)], INVENTORY_LOG, landing, "a")
+    first = run()
+    _land(spark, [reading(old_t, 100.0)], INVENTORY_LOG, landing, "b")
+    second = run()
+    assert [(r.last_updated, r.gross_volume, r.tank_low) for r in first] == [(new_t, 800, False)]
+    assert [(r.last_updated, r.gross_volume, r.tank_low) for r in second] == [(new_t, 800, False)]
+
+
+def test_alarm_cleared_in_a_later_trigger_leaves_the_view(spark, scratch_dir):
+    import datetime as dt
+
+    from tankwatch.schemas import SITES
+
+    # Made-up alarm versions: raised active, then cleared in a later file.
+    raised, cleared = dt.datetime(2026, 3, 14, 8, 0), dt.datetime(2026, 3, 14, 9, 0)
+    landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+    names = "code int, name string"
+    codes = spark.createDataFrame([(7100, 1, 1, "Probe Out", 1)], "code int, category int, device int, name string, type int")
+    cats = spark.createDataFrame([(1, "Tank")], names)
+    devs = spark.createDataFrame([(1, "Tank")], names)
+    stats = spark.createDataFrame([(0, "Unacknowledged"), (2, "Cleared")], names)
+    sites = spark.createDataFrame([(1, "Store 1", None, True, 1, 1)], SITES)
+
+    def run():
+        stream = read_stream(spark, landing, ALARM_LOG)
+        start_active_alarms(stream, f"{work}/sink", f"{work}/checkpoint", codes, cats, devs, stats, sites).awaitTermination()
+        return active_alarms_view(spark, f"{work}/sink", ntz("2026-03-14 23:59:59")).collect()
+
+    _land(spark, [(9, 1, 7100, 3, "Probe 3", 0, True, raised, raised)], ALARM_LOG, landing, "a")
+    shown = run()
+    assert [(r.alarm_id, r.device, r.status) for r in shown] == [(9, "Tank 3", "Unacknowledged")]
+    _land(spark, [(9, 1, 7100, 3, "Probe 3", 2, False, raised, cleared)], ALARM_LOG, landing, "b")
+    assert run() == []
+    _land(spark, [(9, 1, 7100, 3, "Probe 3", 0, True, raised, raised)], ALARM_LOG, landing, "c")
+    assert run() == []  # the replayed older version does not bring it back
