@@ -81,3 +81,37 @@ def test_setup_measures_parse_quotes_commas_and_blanks(spark):
     assert rows[1].site_id == 1001 and str(rows[1].capacity) == "12000.00"
     assert rows[1].max_product is None and rows[1].high is None and str(rows[1].delivery_limit) == "2400.50"
     assert rows[2].capacity is None and rows[2].site_id == 1001
+
+
+def test_reloading_readings_replaces_instead_of_duplicating(spark, scratch_dir):
+    from tankwatch.schemas import INVENTORY_LOG
+    from tankwatch.sources.inventory_store import load_inventory_log
+    from tankwatch.sources.tables import table_path
+
+    tables = os.path.join(data_dir(), "odd")
+    source = table_path(tables, "inventory_log")
+    out = os.path.join(scratch_dir, "loaded")
+    first = load_inventory_log(spark, source, f"{out}/readings", f"{out}/quarantine").count()
+    again = load_inventory_log(spark, source, f"{out}/readings", f"{out}/quarantine")
+    quarantined = spark.read.schema(INVENTORY_LOG).parquet(f"{out}/quarantine")
+    total = spark.read.schema(INVENTORY_LOG).parquet(source).count()
+    assert again.count() == first
+    assert first + quarantined.count() == total
+    assert quarantined.where("last_updated IS NOT NULL AND site_id IS NOT NULL AND storage_id IS NOT NULL "
+                             "AND storage_type_id IS NOT NULL").count() == 0
+
+
+def test_alarm_merge_is_idempotent_and_split_independent(spark):
+    from pyspark.sql import functions as F
+
+    from tankwatch.operators.alarms import merge_alarm_updates
+    from tankwatch.sources.tables import read_table
+
+    updates = read_table(spark, os.path.join(data_dir(), "odd"), "alarm_log")
+    once = merge_alarm_updates(None, updates)
+    twice = merge_alarm_updates(once, updates)
+    half = F.pmod(F.xxhash64("alarm_id", "last_updated", "status"), F.lit(2)) == 0
+    split = merge_alarm_updates(merge_alarm_updates(None, updates.where(~half)), updates.where(half))
+    rows = sorted(map(str, once.collect()))
+    assert sorted(map(str, twice.collect())) == rows
+    assert sorted(map(str, split.collect())) == rows
