@@ -95,6 +95,30 @@ def site_staleness(max_age_minutes: int = STALE_AFTER_MINUTES, clock: str | None
     return update
 
 
+READING_SCHEMA = T.StructType(
+    [
+        T.StructField("site_id", T.LongType()),
+        T.StructField("storage_id", T.IntegerType()),
+        T.StructField("storage_type_id", T.IntegerType()),
+        T.StructField("last_updated", T.TimestampNTZType()),
+    ]
+)
+
+
+def newest_per_tank_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Map-side combine: one row per tank of this input partition, its newest stored time.
+
+    Runs before the shuffle by site, so a site that sends most of a batch's
+    readings reaches its state function as a handful of rows per partition.
+    """
+    parts = [pdf.groupby(["site_id", "storage_id", "storage_type_id"], as_index=False)["last_updated"].max()
+             for pdf in batches]
+    if not parts:
+        return
+    merged = pd.concat(parts, ignore_index=True)
+    yield merged.groupby(["site_id", "storage_id", "storage_type_id"], as_index=False)["last_updated"].max()
+
+
 def stale_site_stream(
     readings: DataFrame,
     max_age_minutes: int = STALE_AFTER_MINUTES,
@@ -109,8 +133,9 @@ def stale_site_stream(
     (``availableNow``) is started without them.
     """
     rows = filter_storage_types(keyed(readings)).select(*TANK_KEY, "last_updated")
+    combined = rows.mapInPandas(newest_per_tank_in_partition, READING_SCHEMA)
     timeout = GroupStateTimeout.ProcessingTimeTimeout if timeouts else GroupStateTimeout.NoTimeout
-    return rows.groupBy("site_id").applyInPandasWithState(
+    return combined.groupBy("site_id").applyInPandasWithState(
         site_staleness(max_age_minutes, clock, timeouts),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,
