@@ -23,8 +23,16 @@ def batch_folder_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | N
     """A ``foreachBatch`` function writing each batch's rows to its own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        rows.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        target = f"{path}/{BATCH_COLUMN}={batch_id}"
+        if prepare is None:
+            batch.write.mode("overwrite").parquet(target)
+            return
+        # prepare() may read the batch more than once; keep it so the stateful plan runs once.
+        batch.persist()
+        try:
+            prepare(batch).write.mode("overwrite").parquet(target)
+        finally:
+            batch.unpersist()
 
     return write
 
