@@ -59,24 +59,36 @@ def decode_batch(
     """
 
     def prepare(batch: DataFrame) -> DataFrame:
+        # One pass over the batch: left lookups keep every changed alarm, and
+        # ``shown`` holds only where the version is active, not ignored, and fully decoded.
         showable = F.coalesce(F.col("is_active"), F.lit(False)) & F.col("code").isNotNull()
         if ignore_codes:
             showable = showable & ~F.col("code").isin(list(ignore_codes))
-        candidates = batch.where(showable)
-        decoded = decode_alarms(candidates, codes, categories, devices, statuses, sites).withColumn(
-            "device", device_label("device_type", "device")
+        flagged = batch.withColumn("_showable", showable)
+        decoded = decode_alarms(
+            flagged, codes, categories, devices, statuses, sites, how="left", keep=["version_clears", "_showable"]
         )
-        decoded = decoded.select(*REPORT_COLUMNS)
-        versions = batch.select(
-            "alarm_id", F.col("last_updated").alias("version_time"), F.col("version_clears")
-        )
-        joined = versions.join(decoded, "alarm_id", "left")
-        return joined.select(
+        return decoded.select(
             "alarm_id",
-            "version_time",
-            "version_clears",
-            F.col("store_name").isNotNull().alias("shown"),
-            *[c for c in REPORT_COLUMNS if c != "alarm_id"],
+            F.col("last_updated").alias("version_time"),
+            F.col("version_clears").cast("int").alias("version_clears"),
+            F.coalesce(
+                F.col("_showable")
+                & F.col("store_name").isNotNull()
+                & F.col("category").isNotNull()
+                & F.col("device_type").isNotNull()
+                & F.col("description").isNotNull()
+                & F.col("status").isNotNull(),
+                F.lit(False),
+            ).alias("shown"),
+            "store_name",
+            "category",
+            device_label("device_type", "device").alias("device"),
+            "device_name",
+            "description",
+            "status",
+            "date_time",
+            "last_updated",
         )
 
     return prepare
