@@ -14,7 +14,7 @@ from tankwatch.functions.labels import device_label
 from tankwatch.operators.alarms import ALARM_COLUMNS, decode_alarms, version_rank
 from tankwatch.operators.ordering import natural_order
 from tankwatch.plans.alarms import REPORT_COLUMNS
-from tankwatch.streaming.upsert import batch_folder_writer, latest_per_key, read_upserts
+from tankwatch.streaming.upsert import COMPACT_EVERY, Compaction, batch_folder_writer, latest_per_key, read_upserts
 
 SINK_SCHEMA = T.StructType(
     [
@@ -105,23 +105,29 @@ def start_active_alarms(
     sites: DataFrame,
     ignore_codes: Sequence[int] = IGNORED_ALARM_CODES,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the stream; changed alarms are upserted (or withdrawn) in ``sink_path``."""
+    prepare = decode_batch(codes, categories, devices, statuses, sites, ignore_codes)
+    compaction = Compaction(SINK_SCHEMA, ["alarm_id"], written_version, compact_every)
     writer = (
         current_version_stream(versions)
         .writeStream.outputMode("update")
-        .foreachBatch(
-            batch_folder_writer(sink_path, decode_batch(codes, categories, devices, statuses, sites, ignore_codes))
-        )
+        .foreachBatch(batch_folder_writer(sink_path, prepare, compaction))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def written_version() -> Column:
+    """Order of an alarm's written rows: version time, then whether the version clears."""
+    return F.struct("version_time", "version_clears")
+
+
 def active_alarms_view(spark: SparkSession, sink_path: str, as_of: Column) -> DataFrame:
     """The alarms on show today: latest written version per alarm, shown, updated on the as-of date."""
     rows = read_upserts(spark, sink_path, SINK_SCHEMA).drop("batch_id")
-    latest = latest_per_key(rows, ["alarm_id"], F.struct("version_time", "version_clears"))
+    latest = latest_per_key(rows, ["alarm_id"], written_version())
     today = latest.where(F.col("shown") & (F.to_date("last_updated") == F.to_date(as_of)))
     return today.select(*REPORT_COLUMNS).orderBy(*natural_order("store_name", "alarm_id"))

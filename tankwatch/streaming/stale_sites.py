@@ -17,7 +17,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tankwatch.config import STALE_AFTER_MINUTES, timestamp_text
 from tankwatch.operators.readings import filter_storage_types, keyed
 from tankwatch.schemas import TANK_KEY
-from tankwatch.streaming.upsert import BATCH_COLUMN, batch_folder_writer, latest_per_key, read_upserts
+from tankwatch.streaming.upsert import (
+    BATCH_COLUMN,
+    COMPACT_EVERY,
+    Compaction,
+    batch_folder_writer,
+    latest_per_key,
+    read_upserts,
+)
 
 OUTPUT_SCHEMA = T.StructType(
     [
@@ -151,12 +158,14 @@ def start_stale_sites(
     max_age_minutes: int = STALE_AFTER_MINUTES,
     clock: str | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the stream; each batch's changed sites are upserted into ``sink_path``."""
+    compaction = Compaction(OUTPUT_SCHEMA, ["site_id"], lambda: F.col(BATCH_COLUMN), compact_every)
     writer = (
         stale_site_stream(readings, max_age_minutes, clock, timeouts=not available_now)
         .writeStream.outputMode("update")
-        .foreachBatch(batch_folder_writer(sink_path))
+        .foreachBatch(batch_folder_writer(sink_path, compaction=compaction))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +14,7 @@ from tankwatch.operators.readings import STATE_FIELDS, filter_storage_types, key
 from tankwatch.operators.snapshot import attach_storage, tank_display
 from tankwatch.plans.status import flag_tanks
 from tankwatch.schemas import INVENTORY_LOG, TANK_KEY
-from tankwatch.streaming.upsert import batch_folder_writer, latest_per_key, read_upserts
+from tankwatch.streaming.upsert import COMPACT_EVERY, Compaction, batch_folder_writer, latest_per_key, read_upserts
 
 STATE_SCHEMA = T.StructType(
     [f for f in INVENTORY_LOG.fields if f.name in TANK_KEY]
@@ -47,14 +47,25 @@ def newest_reading_per_tank(readings: DataFrame) -> DataFrame:
     )
 
 
+def state_version() -> Column:
+    """Order of a tank's states: the newest reading with its tie-breaks."""
+    return F.struct(*[F.col(c) for c in STATE_FIELDS])
+
+
 def start_tank_status(
-    readings: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True, trigger_seconds: int = 60
+    readings: DataFrame,
+    sink_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    trigger_seconds: int = 60,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the update-mode stream; changed tanks are upserted into ``sink_path``."""
+    compaction = Compaction(STATE_SCHEMA, TANK_KEY, state_version, compact_every)
     writer = (
         newest_reading_per_tank(readings)
         .writeStream.outputMode("update")
-        .foreachBatch(batch_folder_writer(sink_path))
+        .foreachBatch(batch_folder_writer(sink_path, compaction=compaction))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -74,7 +85,7 @@ def tank_status_view(
     """The current tank status: newest state per tank, named, projected and flagged."""
     rows = read_upserts(spark, sink_path, STATE_SCHEMA)
     newest = latest_per_key(
-        rows.drop("batch_id"), TANK_KEY, F.struct(*[F.col(c) for c in STATE_FIELDS])
+        rows.drop("batch_id"), TANK_KEY, state_version()
     )
     names = sites.select("site_id", F.col("name").alias("store_name"))
     with_store = attach_storage(newest, storage).join(names, "site_id", "inner")

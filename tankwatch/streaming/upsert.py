@@ -5,11 +5,21 @@ Every micro-batch writes its changed keys to its own folder,
 failure, so a replay never applies a batch twice. Readers take, per key, the
 row of the greatest version, which is the same answer however the updates
 were split into batches.
+
+Every ``compact_every`` batches the writer also compacts: it reduces the newest
+complete compaction plus the batches after it to one row per key and writes
+that to ``<path>_compacted/upto=<n>``. Readers take the newest compaction that
+finished (it has a ``_SUCCESS`` marker) and only the batch folders after it, so
+a read costs one row per key plus the recent batches, however long the stream
+has run. Because the newest version per key is an associative maximum, the
+answer is the same with or without compaction. Nothing is deleted: older
+batch folders and compactions stay for whoever owns the sink to expire.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,25 +27,86 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 BATCH_COLUMN = "batch_id"
+COMPACT_EVERY = 20
+
+
+@dataclass(frozen=True)
+class Compaction:
+    """How to reduce a sink's rows: its row schema, key columns and version order."""
 
+    schema: T.StructType
+    keys: Sequence[str]
+    version: Callable[[], Column]
+    every: int = COMPACT_EVERY
 
-def batch_folder_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each batch's rows to its own folder."""
+
+def batch_folder_writer(
+    path: str,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    compaction: Compaction | None = None,
+):
+    """A ``foreachBatch`` function writing each batch's rows to its own folder.
+
+    With a ``compaction``, every ``compaction.every``-th batch is followed by a
+    compaction up to and including that batch.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
         rows.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        if compaction is not None and (batch_id + 1) % compaction.every == 0:
+            compact_upserts(batch.sparkSession, path, compaction, batch_id)
 
     return write
 
 
+def compaction_root(path: str) -> str:
+    """The folder holding a sink's compactions, beside the sink."""
+    return path.rstrip("/") + "_compacted"
+
+
+def finished_compactions(spark: SparkSession, path: str) -> list[int]:
+    """The batch ids up to which a compaction was written completely, ascending."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(compaction_root(path))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("upto="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(int(name.split("=", 1)[1]))
+    return sorted(done)
+
+
+def compact_upserts(spark: SparkSession, path: str, compaction: Compaction, upto: int) -> None:
+    """Write the newest row per key over batches ``<= upto``; a finished compaction is kept as is."""
+    if upto in finished_compactions(spark, path):
+        return
+    rows = read_upserts(spark, path, compaction.schema).where(F.col(BATCH_COLUMN) <= upto)
+    latest = latest_per_key(rows, compaction.keys, compaction.version())
+    latest.write.mode("overwrite").parquet(f"{compaction_root(path)}/upto={upto}")
+
+
 def read_upserts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows written by the sink, with their ``batch_id``; empty before the first batch."""
+    """Rows written by the sink, with their ``batch_id``; empty before the first batch.
+
+    When a compaction has finished, its rows stand in for every batch up to
+    it, and only later batch folders are read (pruned by ``batch_id``).
+    """
     full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
     try:
-        return spark.read.schema(full).parquet(path)
+        batches = spark.read.schema(full).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        batches = spark.createDataFrame([], full)
+    done = finished_compactions(spark, path)
+    if not done:
+        return batches
+    upto = done[-1]
+    compacted = spark.read.schema(full).parquet(f"{compaction_root(path)}/upto={upto}")
+    return compacted.unionByName(batches.where(F.col(BATCH_COLUMN) > upto))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Column) -> DataFrame:

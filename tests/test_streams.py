@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tankwatch.config import ntz
@@ -15,6 +16,7 @@ from tankwatch.streaming.bucket_readings import closed_buckets, start_bucket_rea
 from tankwatch.streaming.sources import read_stream
 from tankwatch.streaming.stale_sites import stale_sites_view, start_stale_sites
 from tankwatch.streaming.tank_status import start_tank_status, tank_status_view
+from tankwatch.streaming.upsert import COMPACT_EVERY, finished_compactions
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -45,34 +47,46 @@ def feed(spark, paths, landing, run):
         run()
 
 
-def test_tank_status_resumes_from_checkpoint(spark, scratch_dir):
+# Compacting after every batch exercises reads that mix a compaction with later batches.
+COMPACTIONS = pytest.mark.parametrize("compact_every", [COMPACT_EVERY, 1])
+
+
+@COMPACTIONS
+def test_tank_status_resumes_from_checkpoint(spark, scratch_dir, compact_every):
     paths = split_into_parts(spark, "inventory_log", INVENTORY_LOG, os.path.join(scratch_dir, "parts"))
     landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
 
     def run():
         stream = read_stream(spark, landing, INVENTORY_LOG, max_files_per_trigger=1)
-        start_tank_status(stream, f"{work}/sink", f"{work}/checkpoint").awaitTermination()
+        start_tank_status(
+            stream, f"{work}/sink", f"{work}/checkpoint", compact_every=compact_every
+        ).awaitTermination()
 
     feed(spark, paths, landing, run)
     run()  # a rerun with nothing new changes nothing
+    assert bool(finished_compactions(spark, f"{work}/sink")) == (compact_every == 1)
     fleet = Fleet(spark, TABLES)
     view = tank_status_view(spark, f"{work}/sink", fleet.storage_units, fleet.sites, fleet.warning_thresholds)
     assert_same(view, TABLES, SQL["stream_tank_status"])
 
 
-def test_stale_sites_resume_from_checkpoint(spark, scratch_dir):
+@COMPACTIONS
+def test_stale_sites_resume_from_checkpoint(spark, scratch_dir, compact_every):
     paths = split_into_parts(spark, "inventory_log", INVENTORY_LOG, os.path.join(scratch_dir, "parts"))
     landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
 
     def run():
         stream = read_stream(spark, landing, INVENTORY_LOG)
-        start_stale_sites(stream, f"{work}/sink", f"{work}/checkpoint", clock="2026-03-14 23:59:59").awaitTermination()
+        start_stale_sites(
+            stream, f"{work}/sink", f"{work}/checkpoint", clock="2026-03-14 23:59:59", compact_every=compact_every
+        ).awaitTermination()
 
     feed(spark, paths, landing, run)
     assert_same(stale_sites_view(spark, f"{work}/sink"), TABLES, SQL["stream_stale_sites"])
 
 
-def test_active_alarms_resume_and_clear(spark, scratch_dir):
+@COMPACTIONS
+def test_active_alarms_resume_and_clear(spark, scratch_dir, compact_every):
     paths = split_into_parts(spark, "alarm_log", ALARM_LOG, os.path.join(scratch_dir, "parts"))
     landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
     fleet = Fleet(spark, TABLES)
@@ -81,7 +95,7 @@ def test_active_alarms_resume_and_clear(spark, scratch_dir):
         stream = read_stream(spark, landing, ALARM_LOG)
         start_active_alarms(
             stream, f"{work}/sink", f"{work}/checkpoint", fleet.alarm_codes, fleet.alarm_categories,
-            fleet.alarm_devices, fleet.alarm_statuses, fleet.sites,
+            fleet.alarm_devices, fleet.alarm_statuses, fleet.sites, compact_every=compact_every,
         ).awaitTermination()
 
     feed(spark, paths, landing, run)
@@ -162,3 +176,39 @@ def test_alarm_cleared_in_a_later_trigger_leaves_the_view(spark, scratch_dir):
     assert run() == []
     _land(spark, [(9, 1, 7100, 3, "Probe 3", 0, True, raised, raised)], ALARM_LOG, landing, "c")
     assert run() == []  # the replayed older version does not bring it back
+
+
+def test_compaction_stands_in_for_earlier_batches_and_unfinished_ones_are_ignored(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from tankwatch.streaming.upsert import (
+        Compaction,
+        batch_folder_writer,
+        compaction_root,
+        latest_per_key,
+        read_upserts,
+    )
+
+    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.IntegerType())])
+    sink = os.path.join(scratch_dir, "sink")
+    compaction = Compaction(schema, ["k"], lambda: F.col("v"), every=2)
+    write = batch_folder_writer(sink, compaction=compaction)
+    # Made-up versions: key 1 rises, key 2 appears once, key 3 arrives with a NULL version.
+    batches = [[(1, 1), (2, 5)], [(1, 3), (3, None)], [(1, 2)], [(1, 4), (3, 7)]]
+    for batch_id, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, schema), batch_id)
+    assert finished_compactions(spark, sink) == [1, 3]
+
+    def newest():
+        rows = read_upserts(spark, sink, schema).drop("batch_id")
+        return sorted(tuple(r) for r in latest_per_key(rows, ["k"], F.col("v")).collect())
+
+    assert newest() == [(1, 4), (2, 5), (3, 7)]
+    assert read_upserts(spark, sink, schema).count() == 3
+    # A compaction folder without its success marker, as after a crash, is not read.
+    spark.createDataFrame([(1, 99, 9)], "k int, v int, batch_id long").write.parquet(
+        os.path.join(compaction_root(sink), "upto=9")
+    )
+    os.remove(os.path.join(compaction_root(sink), "upto=9", "_SUCCESS"))
+    assert finished_compactions(spark, sink) == [1, 3]
+    assert newest() == [(1, 4), (2, 5), (3, 7)]
