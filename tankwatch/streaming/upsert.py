@@ -65,29 +65,40 @@ def compaction_root(path: str) -> str:
     return path.rstrip("/") + "_compacted"
 
 
+def _file_system(spark: SparkSession, location: str):
+    """The Hadoop file system holding ``location`` and the path object for it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def finished_compactions(spark: SparkSession, path: str) -> list[int]:
     """The batch ids up to which a compaction was written completely, ascending."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(compaction_root(path))
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, root = _file_system(spark, compaction_root(path))
     if not fs.exists(root):
         return []
     done = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("upto="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 done.append(int(name.split("=", 1)[1]))
     return sorted(done)
 
 
 def compact_upserts(spark: SparkSession, path: str, compaction: Compaction, upto: int) -> None:
-    """Write the newest row per key over batches ``<= upto``; a finished compaction is kept as is."""
-    if upto in finished_compactions(spark, path):
+    """Write the newest row per key over batches ``<= upto`` to a new compaction folder.
+
+    An existing folder for ``upto`` is never replaced: a finished one already
+    holds these rows, and an unfinished one (left by a crash) is ignored by
+    readers, so the next compaction takes over from the newest finished one.
+    """
+    target = f"{compaction_root(path)}/upto={upto}"
+    fs, target_path = _file_system(spark, target)
+    if fs.exists(target_path):
         return
     rows = read_upserts(spark, path, compaction.schema).where(F.col(BATCH_COLUMN) <= upto)
     latest = latest_per_key(rows, compaction.keys, compaction.version())
-    latest.write.mode("overwrite").parquet(f"{compaction_root(path)}/upto={upto}")
+    latest.write.mode("errorifexists").parquet(target)
 
 
 def read_upserts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -212,3 +212,7 @@ def test_compaction_stands_in_for_earlier_batches_and_unfinished_ones_are_ignore
     os.remove(os.path.join(compaction_root(sink), "upto=9", "_SUCCESS"))
     assert finished_compactions(spark, sink) == [1, 3]
     assert newest() == [(1, 4), (2, 5), (3, 7)]
+    # Replaying batch 3 (as after a restart) keeps its finished compaction as it was.
+    write(spark.createDataFrame(batches[3], schema), 3)
+    assert finished_compactions(spark, sink) == [1, 3]
+    assert newest() == [(1, 4), (2, 5), (3, 7)]
