@@ -38,6 +38,7 @@ from tankwatch.plans import master as master_plans
 from tankwatch.plans import status as status_plans
 from tankwatch.schemas import SNAPSHOT_FIELDS, TANK_KEY
 from tankwatch.sources import documents, inventory_store, level_files, master_files, setup_exports, snapshot_files
+from tankwatch.sources.outputs import claim_output
 from tankwatch.sources.tables import Fleet
 
 AsOf = str | dt.datetime
@@ -454,6 +455,7 @@ def merge_alarm_updates(spark: SparkSession, tables_dir: str, table_path: str |
     """
     path = table_path or fresh_path(spark, "current_alarms")
     merged = alarm_ops.merge_alarm_updates(None, Fleet(spark, tables_dir).alarm_log)
+    claim_output(spark, path)
     merged.write.mode("overwrite").parquet(path)
     return spark.read.schema(merged.schema).parquet(path)
 

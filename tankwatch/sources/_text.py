@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tankwatch.sources.outputs import claim_output
+
 
 def _bare(path: str) -> str:
     if "://" in path:
@@ -26,6 +28,7 @@ def check_not_input(df: DataFrame, path: str) -> None:
 def write_lines(lines: DataFrame, path: str) -> None:
     """Replace the text file set at ``path`` with one line per row of column ``line``."""
     check_not_input(lines, path)
+    claim_output(lines.sparkSession, path)
     lines.write.mode("overwrite").text(path)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tankwatch.schemas import INVENTORY_LOG, TANK_KEY
+from tankwatch.sources.outputs import claim_output
 
 PARTITION_COLUMN = "reading_date"
 
@@ -44,6 +45,8 @@ def load_inventory_log(
     """
     readings = spark.read.schema(INVENTORY_LOG).parquet(source_path)
     valid, quarantine = split_keyable_readings(readings)
+    claim_output(spark, table_path)
+    claim_output(spark, quarantine_path)
     (
         valid.sortWithinPartitions(PARTITION_COLUMN)
         .write.mode("overwrite")

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tankwatch.sources.outputs import claim_output
+
 BATCH_COLUMN = "batch_id"
 COMPACT_EVERY = 20
 
@@ -53,7 +55,9 @@ def batch_folder_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
-        rows.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        folder = f"{path}/{BATCH_COLUMN}={batch_id}"
+        claim_output(batch.sparkSession, folder)
+        rows.write.mode("overwrite").parquet(folder)
         if compaction is not None and (batch_id + 1) % compaction.every == 0:
             compact_upserts(batch.sparkSession, path, compaction, batch_id)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from tankwatch import jobs
 from tankwatch.sources.database import range_predicates
 from tankwatch.sources.level_files import read_warning_levels, write_warning_levels
@@ -115,3 +117,26 @@ def test_alarm_merge_is_idempotent_and_split_independent(spark):
     rows = sorted(map(str, once.collect()))
     assert sorted(map(str, twice.collect())) == rows
     assert sorted(map(str, split.collect())) == rows
+
+
+def test_outputs_replace_only_what_the_library_wrote(spark, scratch_dir):
+    from tankwatch.sources._text import write_lines
+    from tankwatch.sources.outputs import claim_output
+
+    lines = spark.createDataFrame([("a|1",), ("b|2",)], "line string")
+    target = os.path.join(scratch_dir, "published")
+    write_lines(lines, target)
+    write_lines(lines.limit(1), target)  # a rerun replaces its own earlier output
+    assert spark.read.text(target).count() == 1
+    # A folder of someone else's files is never replaced.
+    foreign = os.path.join(scratch_dir, "foreign")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "notes.txt"), "w") as f:
+        f.write("kept\n")
+    with pytest.raises(ValueError, match="did not write"):
+        write_lines(lines, foreign)
+    assert os.listdir(foreign) == ["notes.txt"]
+    # An empty folder, such as a fresh scratch folder, may be written.
+    empty = os.path.join(scratch_dir, "empty")
+    os.makedirs(empty)
+    claim_output(spark, empty)
