@@ -216,3 +216,8 @@ def test_compaction_stands_in_for_earlier_batches_and_unfinished_ones_are_ignore
     write(spark.createDataFrame(batches[3], schema), 3)
     assert finished_compactions(spark, sink) == [1, 3]
     assert newest() == [(1, 4), (2, 5), (3, 7)]
+    # Batch folders up to the compaction are pruned at the scan, not read and filtered.
+    from tests.test_plans import plan_text
+
+    plan = plan_text(read_upserts(spark, sink, schema))
+    assert "PartitionFilters: [isnotnull(batch_id" in plan and "(batch_id" in plan and "> 3)" in plan
