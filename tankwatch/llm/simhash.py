@@ -78,7 +78,10 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
         for bit in segment
     ]
     table = F.array(*(F.struct(F.lit(b).alias("bit"), F.lit(m).alias("mask")) for _, b, m in masks))
-    variants = prints.select("id", "simhash", F.explode(table).alias("v")).select(
+    # A small table arrives in few pieces; its many variants are made by all tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = prints.repartition(tasks, "simhash")
+    variants = spread.select("id", "simhash", F.explode(table).alias("v")).select(
         "id", "simhash", "v.bit", F.col("simhash").bitwiseAND(F.col("v.mask")).alias("masked")
     )
     crowded = settle(variants.groupBy("bit", "masked").count().filter(F.col("count") > CROWDED))
