@@ -64,8 +64,12 @@ class ByteTrie:
                 covered = np.bincount(where, shorter_n[at], len(contexts))
             self.levels.append((keys, n, contexts, total, kinds, covered))
 
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word."""
+    def log10(self, words: list[bytes], at_once: int = 20_000) -> np.ndarray:
+        """The log10 probability of each word; ``at_once`` bounds the memory it takes."""
+        parts = (words[at : at + at_once] for at in range(0, len(words), at_once))
+        return np.concatenate([np.zeros(0), *map(self._log10, parts)])
+
+    def _log10(self, words: list[bytes]) -> np.ndarray:
         grams, lengths = grams_of(words, self.order)
         score = np.zeros(len(grams))
         open_ = np.arange(len(grams))  # bytes not predicted yet
@@ -86,4 +90,4 @@ class ByteTrie:
             open_ = open_[~seen]
         score[open_] -= np.log10(np.maximum(256 - hidden[1], 1))
         begins = np.cumsum(lengths) - lengths
-        return np.add.reduceat(score, begins) if len(words) else np.zeros(0)
+        return np.add.reduceat(score, begins)

@@ -26,10 +26,10 @@ from tankwatch.llm.frames import add_columns, fold, read, settle
 
 #: Longest context in bytes. It shrinks if the contexts would outgrow MAX_GRAMS.
 ORDER = 5
-MAX_GRAMS = 3_000_000
+MAX_GRAMS = 2_000_000
 
 #: Words sent to every task.
-MAX_FREQUENT = 200_000
+MAX_FREQUENT = 150_000
 
 _FIELDS = [
     T.StructField("n_tokens", T.LongType()),
