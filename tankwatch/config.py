@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_AS_OF = "2026-03-14 23:59:59"
 
+# Gauges report the wall-clock time of this zone.
+FLEET_ZONE = "America/New_York"
+
 # A store whose oldest latest reading is older than this is stale.
 STALE_AFTER_MINUTES = 17
 

@@ -42,9 +42,13 @@ def utc_instant(col: Column | str) -> Column:
 
 def clock_text(col: Column | str) -> Column:
     """12-hour clock with minutes, such as ``12:07 AM``; seconds are dropped."""
-    return F.date_format(_c(col), "hh:mm a")
+    # Built from the wall-clock fields: date_format would first move the time to the session zone.
+    ts = _c(col)
+    hour = F.pmod(F.hour(ts) + 11, F.lit(12)) + 1
+    half = F.when(F.hour(ts) < 12, " AM").otherwise(" PM")
+    return F.when(ts.isNotNull(), F.concat(F.format_string("%02d:%02d", hour, F.minute(ts)), half))
 
 
 def date_text(col: Column | str) -> Column:
     """Short date such as ``Mar 05, '26``."""
-    return F.date_format(_c(col), "MMM dd, ''yy")
+    return F.date_format(F.to_date(_c(col)), "MMM dd, ''yy")

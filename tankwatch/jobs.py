@@ -24,6 +24,7 @@ from tankwatch.config import (
     STALE_AFTER_MINUTES,
     fresh_path,
     ntz,
+    work_root,
 )
 from tankwatch.functions.names import normalize_name
 from tankwatch.operators import alarms as alarm_ops
@@ -37,8 +38,15 @@ from tankwatch.plans import levels as level_plans
 from tankwatch.plans import master as master_plans
 from tankwatch.plans import status as status_plans
 from tankwatch.schemas import SNAPSHOT_FIELDS, TANK_KEY
-from tankwatch.sources import documents, inventory_store, level_files, master_files, setup_exports, snapshot_files
-from tankwatch.sources.outputs import claim_output
+from tankwatch.sources import (
+    alarm_table,
+    documents,
+    inventory_store,
+    level_files,
+    master_files,
+    setup_exports,
+    snapshot_files,
+)
 from tankwatch.sources.tables import Fleet
 
 AsOf = str | dt.datetime
@@ -48,6 +56,9 @@ AsOf = str | dt.datetime
 SETUP_DROP_POSITIONS = (36,)
 SETUP_ROTATION = 4
 
+# Alarm versions stored from here on are the update that a refresh merges.
+DEFAULT_REFRESH_FROM = "2026-03-14 00:00:00"
+
 
 # ---------------------------------------------------------------- readings
 
@@ -302,6 +313,12 @@ def _warning_levels(fleet: Fleet, exemptions: Mapping[str, Sequence[str]] | None
     return level_plans.build_warning_levels(_snapshot(fleet), fleet.warning_thresholds, exemptions)
 
 
+def _settled(rows: DataFrame) -> DataFrame:
+    """Compute reduced rows once, so that a written file and the returned rows are the same."""
+    work_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def build_warning_levels(
     spark: SparkSession,
     tables_dir: str,
@@ -313,7 +330,7 @@ def build_warning_levels(
     The stored level file carries no manifold exemption; pass ``exemptions``
     to zero the levels of exempt manifold members as the dashboard does.
     """
-    levels = _warning_levels(Fleet(spark, tables_dir), exemptions)
+    levels = _settled(_warning_levels(Fleet(spark, tables_dir), exemptions))
     level_files.write_warning_levels(levels, out_path or fresh_path(spark, "warning_levels"))
     return levels
 
@@ -369,6 +386,7 @@ def warning_level_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_snapshot(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Compute the latest snapshot and publish it in the ten-field pipe layout."""
     snapshot = _snapshot(Fleet(spark, tables_dir)).select(*[n for n, _ in SNAPSHOT_FIELDS])
+    snapshot = _settled(snapshot)
     snapshot_files.write_snapshot(snapshot, out_path or fresh_path(spark, "snapshot"))
     return snapshot
 
@@ -448,16 +466,26 @@ def alarm_indicator(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_
 
 
 def merge_alarm_updates(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
-    """Merge the alarm versions into a current-alarms table (empty at first) and return it.
+    """Merge the alarm versions into the current-alarms table at ``table_path`` and return it.
+
+    The table is empty at first. Merging again adds the new updates to what is there.
+    """
+    path = table_path or fresh_path(spark, "current_alarms")
+    return alarm_table.merge_into_table(spark, path, Fleet(spark, tables_dir).alarm_log)
+
+
+def refresh_current_alarms(
+    spark: SparkSession, tables_dir: str, table_path: str | None = None, since: AsOf = DEFAULT_REFRESH_FROM
+) -> DataFrame:
+    """Merge the alarm updates stored from ``since`` on into the table of the earlier ones.
 
-    The merged table is written to a new location and read back; merging again
-    writes the next version from the previous one plus the new updates.
+    Returns the whole table with ``change``: 'new', 'updated' or 'unchanged' by the merge.
     """
     path = table_path or fresh_path(spark, "current_alarms")
-    merged = alarm_ops.merge_alarm_updates(None, Fleet(spark, tables_dir).alarm_log)
-    claim_output(spark, path)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(merged.schema).parquet(path)
+    log = Fleet(spark, tables_dir).alarm_log
+    before = alarm_table.merge_into_table(spark, path, log.where(F.col("last_updated") < ntz(since)))
+    after = alarm_table.merge_into_table(spark, path, log.where(F.col("last_updated") >= ntz(since)))
+    return alarm_ops.with_change(before, after)
 
 
 # ---------------------------------------------------------------- ordering

@@ -39,3 +39,8 @@ def field(parts: Column, i: int) -> Column:
 
 def null_if_empty(c: Column) -> Column:
     return F.when(c == "", F.lit(None)).otherwise(c)
+
+
+def plain_number(c: Column) -> Column:
+    """A number written in digits; NULL for anything else, such as ``nan`` or ``5d``."""
+    return F.trim(c).try_cast("decimal(38,12)").cast("double")

@@ -38,9 +38,8 @@ def load_inventory_log(
     """Load readings from Parquet at ``source_path`` into a table partitioned by reading date.
 
     Rows with a NULL key part or stored time go, unchanged, to
-    ``quarantine_path``. Reruns replace the written partitions rather than
-    append to them (dynamic partition overwrite), so a reload of the same input
-    never duplicates rows. Rows are sorted by date within each task so each task
+    ``quarantine_path``. A run is a full reload: the source holds the whole log, and
+    both outputs are replaced by what it holds now, dates that have gone included. Rows are sorted by date within each task so each task
     writes one file per date it holds, with no shuffle.
     """
     readings = spark.read.schema(INVENTORY_LOG).parquet(source_path)
@@ -50,7 +49,7 @@ def load_inventory_log(
     (
         valid.sortWithinPartitions(PARTITION_COLUMN)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION_COLUMN)
         .parquet(table_path)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tankwatch.config import LIMIT_DEFAULTS
 from tankwatch.schemas import MASTER_FIELDS, MASTER_KEY_FIELDS, SETUP_MEASURES
-from tankwatch.sources._text import write_lines
+from tankwatch.sources._text import plain_number, write_lines
 
 
 def _csv_field(c: Column) -> Column:
@@ -37,7 +37,7 @@ def write_tank_master(master: DataFrame, path: str) -> None:
 
 
 def _number_or(c: Column, default: float) -> Column:
-    return F.coalesce(F.trim(c).try_cast("double"), F.lit(default))
+    return F.coalesce(plain_number(c), F.lit(default))
 
 
 def read_tank_master(spark: SparkSession, path: str) -> DataFrame:

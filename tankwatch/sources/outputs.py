@@ -23,8 +23,8 @@ def _hadoop(spark: SparkSession, location: str):
 
 def marker_path(location: str) -> str:
     """Where the ownership marker of ``location`` lives: beside it, hidden."""
-    parent, _, name = location.rstrip("/").rpartition("/")
-    return f"{parent}/{MARKER_PREFIX}{name}"
+    parent, slash, name = location.rstrip("/").rpartition("/")
+    return f"{parent}{slash}{MARKER_PREFIX}{name}"
 
 
 def claim_output(spark: SparkSession, location: str) -> None:
@@ -35,5 +35,6 @@ def claim_output(spark: SparkSession, location: str) -> None:
         return
     if fs.exists(path) and (fs.isFile(path) or len(fs.listStatus(path)) > 0):
         raise ValueError(f"refusing to replace {location}: it holds data this library did not write")
-    fs.mkdirs(path.getParent())
+    if path.getParent() is not None:
+        fs.mkdirs(path.getParent())
     marker_fs.create(marker, False).close()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankwatch.schemas import MEASURE_TYPE, SETUP_FIRST_FIELD, SETUP_MEASURES
-from tankwatch.sources._text import field
+from tankwatch.sources._text import field, plain_number
 
 SETUP_PREFIX = "tank_setup/site_"
 SHEET_PREFIX = "alarm_levels/"
@@ -31,6 +31,7 @@ def read_tank_setup(export_lines: DataFrame) -> DataFrame:
     """
     lines = export_lines.where(F.col("file_name").startswith(SETUP_PREFIX))
     parts = F.split(F.col("line"), "\t", -1)
+    complete = F.size(parts) >= SETUP_FIRST_FIELD + len(SETUP_MEASURES)
     site = F.regexp_extract(F.col("file_name"), r"site_(.*)\.tsv$", 1)
     cols = [
         F.col("file_name"),
@@ -38,7 +39,7 @@ def read_tank_setup(export_lines: DataFrame) -> DataFrame:
         F.when(site == "", F.lit(None)).otherwise(site).try_cast("bigint").alias("site_id"),
     ]
     cols += [
-        parse_measure(field(parts, SETUP_FIRST_FIELD + i)).alias(name)
+        F.when(complete, parse_measure(field(parts, SETUP_FIRST_FIELD + i))).alias(name)
         for i, name in enumerate(SETUP_MEASURES)
     ]
     return lines.select(*cols)
@@ -51,7 +52,7 @@ def read_alarm_levels(export_lines: DataFrame) -> DataFrame:
     token ``store``) and blank lines are skipped. The last token is the water
     limit, where ``-`` means 0.0 and any other unparsable token is NULL.
     """
-    tokens = F.split(F.trim(F.col("line")), r"\s+", -1)
+    tokens = F.split(F.regexp_replace("line", r"^\s+|\s+$", ""), r"\s+", -1)
     first = F.lower(F.element_at(tokens, 1))
     last = F.element_at(tokens, -1)
     return (
@@ -63,7 +64,7 @@ def read_alarm_levels(export_lines: DataFrame) -> DataFrame:
             "line_no",
             F.element_at(tokens, 1).try_cast("bigint").alias("site_id"),
             F.replace(F.try_element_at(tokens, F.lit(2)), F.lit("_"), F.lit(" ")).alias("product"),
-            F.when(last == "-", F.lit(0.0)).otherwise(last.try_cast("double")).alias(
+            F.when(last == "-", F.lit(0.0)).otherwise(plain_number(last)).alias(
                 "water_level_limit"
             ),
         )

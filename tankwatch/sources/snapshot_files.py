@@ -19,7 +19,7 @@ def _time_text(c: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, plus ``.ffffff`` when the microseconds are not zero."""
     micros = F.date_format(c, "SSSSSS")
     return F.concat(
-        F.date_format(c, "yyyy-MM-dd HH:mm:ss"),
+        F.substring(c.cast("string"), 1, 19),
         F.when(micros != "000000", F.concat(F.lit("."), micros)).otherwise(F.lit("")),
     )
 

@@ -35,17 +35,6 @@ looked AS (
     LEFT JOIN warning_thresholds t
       ON p.store_name = t.store_name AND p.product_name = t.product_name
 ),
-exempt AS (
-    SELECT site_id, storage_id, storage_type_id, store_name, tank_name, product_name,
-           gross_volume, ullage, last_updated,
-           CASE WHEN store_name = 'Northway 25'
-                 AND (contains(tank_name, '1') OR contains(tank_name, '2'))
-                THEN 0 ELSE warning_level END AS warning_level
-    FROM looked
-),
-flagged AS (
-    SELECT *, coalesce(gross_volume <= warning_level, true) AS tank_low FROM exempt
-),
 levels AS (
     SELECT DISTINCT l.store_name, l.site_id, l.storage_id, l.storage_type_id, l.tank_name,
            l.product_name, l.warning_level

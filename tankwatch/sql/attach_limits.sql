@@ -1,7 +1,7 @@
 WITH setup AS (
     SELECT file_name, line_no,
            TRY_CAST(NULLIF(regexp_extract(file_name, 'site_(.*)\.tsv$', 1), '') AS BIGINT) AS site_id,
-           string_split(line, chr(9)) AS f
+           CASE WHEN len(string_split(line, chr(9))) >= 32 THEN string_split(line, chr(9)) END AS f
     FROM export_lines WHERE starts_with(file_name, 'tank_setup/site_')
 ),
 setup_typed AS (

@@ -14,7 +14,14 @@ from tankwatch.functions.labels import device_label
 from tankwatch.operators.alarms import ALARM_COLUMNS, decode_alarms, version_rank
 from tankwatch.operators.ordering import natural_order
 from tankwatch.plans.alarms import REPORT_COLUMNS
-from tankwatch.streaming.upsert import COMPACT_EVERY, Compaction, batch_folder_writer, latest_per_key, read_upserts
+from tankwatch.streaming.upsert import (
+    BATCH_COLUMN,
+    COMPACT_EVERY,
+    Compaction,
+    batch_folder_writer,
+    latest_per_key,
+    read_upserts,
+)
 
 SINK_SCHEMA = T.StructType(
     [
@@ -64,9 +71,11 @@ def decode_batch(
         showable = F.coalesce(F.col("is_active"), F.lit(False)) & F.col("code").isNotNull()
         if ignore_codes:
             showable = showable & ~F.col("code").isin(list(ignore_codes))
-        flagged = batch.withColumn("_showable", showable)
+        # A site may have no name, so whether it is known is looked up apart from its name.
+        known = sites.select("site_id", F.lit(True).alias("_site_known")).distinct()
+        flagged = batch.withColumn("_showable", showable).join(known, "site_id", "left")
         decoded = decode_alarms(
-            flagged, codes, categories, devices, statuses, sites, how="left", keep=["version_clears", "_showable"]
+            flagged, codes, categories, devices, statuses, sites, how="left", keep=["version_clears", "_showable", "_site_known"]
         )
         return decoded.select(
             "alarm_id",
@@ -74,7 +83,7 @@ def decode_batch(
             F.col("version_clears").cast("int").alias("version_clears"),
             F.coalesce(
                 F.col("_showable")
-                & F.col("store_name").isNotNull()
+                & F.col("_site_known").isNotNull()
                 & F.col("category").isNotNull()
                 & F.col("device_type").isNotNull()
                 & F.col("description").isNotNull()
@@ -121,13 +130,13 @@ def start_active_alarms(
 
 
 def written_version() -> Column:
-    """Order of an alarm's written rows: version time, then whether the version clears."""
-    return F.struct("version_time", "version_clears")
+    """Order of an alarm's written rows: the state only moves on, so the last batch is right."""
+    return F.col(BATCH_COLUMN)
 
 
 def active_alarms_view(spark: SparkSession, sink_path: str, as_of: Column) -> DataFrame:
     """The alarms on show today: latest written version per alarm, shown, updated on the as-of date."""
-    rows = read_upserts(spark, sink_path, SINK_SCHEMA).drop("batch_id")
+    rows = read_upserts(spark, sink_path, SINK_SCHEMA)
     latest = latest_per_key(rows, ["alarm_id"], written_version())
     today = latest.where(F.col("shown") & (F.to_date("last_updated") == F.to_date(as_of)))
     return today.select(*REPORT_COLUMNS).orderBy(*natural_order("store_name", "alarm_id"))

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import sys
-import time
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tankwatch.config import STALE_AFTER_MINUTES, timestamp_text
+from tankwatch.config import FLEET_ZONE, STALE_AFTER_MINUTES, timestamp_text
 from tankwatch.operators.readings import filter_storage_types, keyed
 from tankwatch.schemas import TANK_KEY
 from tankwatch.streaming.upsert import (
@@ -54,13 +53,18 @@ def _micros(ts: pd.Series) -> pd.Series:
     return (pd.to_datetime(ts) - _EPOCH) // pd.Timedelta(microseconds=1)
 
 
-def site_staleness(max_age_minutes: int = STALE_AFTER_MINUTES, clock: str | None = None, timeouts: bool = True):
+def site_staleness(
+    max_age_minutes: int = STALE_AFTER_MINUTES,
+    clock: str | None = None,
+    timeouts: bool = True,
+    zone: str = FLEET_ZONE,
+):
     """The per-site state function.
 
     State: each tank's newest stored time; it only moves forward, so arrival
     order and batch boundaries do not matter, and a site whose tanks all report
     again turns fresh. Staleness is judged against ``clock`` (a fixed
-    wall-clock time) or, without one, the current time. A processing-time
+    wall-clock time) or, without one, the current wall-clock time in ``zone``. A processing-time
     timeout re-judges a site that has received nothing for ``max_age``, so a
     silent site is reported without new data of its own.
     """
@@ -70,7 +74,10 @@ def site_staleness(max_age_minutes: int = STALE_AFTER_MINUTES, clock: str | None
     )
 
     def now_us() -> int:
-        return clock_us if clock_us is not None else int(time.time() * 1_000_000)
+        if clock_us is not None:
+            return clock_us
+        wall = pd.Timestamp.now(tz=zone).tz_localize(None)
+        return int((wall - _EPOCH) // pd.Timedelta(microseconds=1))
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         newest: dict[tuple[int, int], int] = {}
@@ -131,6 +138,7 @@ def stale_site_stream(
     max_age_minutes: int = STALE_AFTER_MINUTES,
     clock: str | None = None,
     timeouts: bool = True,
+    zone: str = FLEET_ZONE,
 ) -> DataFrame:
     """Update-mode stream of (site_id, oldest_latest, stale), one state per site.
 
@@ -143,7 +151,7 @@ def stale_site_stream(
     combined = rows.mapInPandas(newest_per_tank_in_partition, READING_SCHEMA)
     timeout = GroupStateTimeout.ProcessingTimeTimeout if timeouts else GroupStateTimeout.NoTimeout
     return combined.groupBy("site_id").applyInPandasWithState(
-        site_staleness(max_age_minutes, clock, timeouts),
+        site_staleness(max_age_minutes, clock, timeouts, zone),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,
         "update",
@@ -159,11 +167,12 @@ def start_stale_sites(
     clock: str | None = None,
     available_now: bool = True,
     compact_every: int = COMPACT_EVERY,
+    zone: str = FLEET_ZONE,
 ) -> StreamingQuery:
     """Start the stream; each batch's changed sites are upserted into ``sink_path``."""
     compaction = Compaction(OUTPUT_SCHEMA, ["site_id"], lambda: F.col(BATCH_COLUMN), compact_every)
     writer = (
-        stale_site_stream(readings, max_age_minutes, clock, timeouts=not available_now)
+        stale_site_stream(readings, max_age_minutes, clock, timeouts=not available_now, zone=zone)
         .writeStream.outputMode("update")
         .foreachBatch(batch_folder_writer(sink_path, compaction=compaction))
         .option("checkpointLocation", checkpoint)
@@ -172,8 +181,17 @@ def start_stale_sites(
     return writer.start()
 
 
-def stale_sites_view(spark: SparkSession, sink_path: str) -> DataFrame:
-    """Each site's most recently reported staleness."""
+def stale_sites_view(
+    spark: SparkSession, sink_path: str, as_of: Column | None = None, max_age_minutes: int = STALE_AFTER_MINUTES
+) -> DataFrame:
+    """Each site's staleness at the wall-clock time ``as_of``, or as last reported without one.
+
+    Judging at ``as_of`` notices a site that has simply fallen silent since the stream last
+    heard of it.
+    """
     rows = read_upserts(spark, sink_path, OUTPUT_SCHEMA)
     latest = latest_per_key(rows, ["site_id"], F.col(BATCH_COLUMN))
+    if as_of is not None:
+        limit = F.col("oldest_latest") + F.make_dt_interval(mins=F.lit(max_age_minutes))
+        latest = latest.withColumn("stale", limit < as_of)
     return latest.select("site_id", "oldest_latest", "stale")

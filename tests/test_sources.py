@@ -140,3 +140,85 @@ def test_outputs_replace_only_what_the_library_wrote(spark, scratch_dir):
     empty = os.path.join(scratch_dir, "empty")
     os.makedirs(empty)
     claim_output(spark, empty)
+
+
+def test_short_setup_lines_have_no_measures(spark):
+    from tankwatch.sources.setup_exports import read_tank_setup
+
+    line = "\t".join(f'"{i}.00"' for i in range(28))
+    lines = spark.createDataFrame([("tank_setup/site_7.tsv", 1, line)], "file_name string, line_no int, line string")
+    row = read_tank_setup(lines).first()
+    assert row.site_id == 7 and row.capacity is None and row.max_product is None
+
+
+def test_sheet_numbers_are_digits_and_leading_tabs_are_blank(spark):
+    from tankwatch.sources.setup_exports import read_alarm_levels
+
+    rows = [("alarm_levels/district_1.txt", i, f"{lead}12 Diesel 5 6 {last}")
+            for i, (lead, last) in enumerate([("", "nan"), ("", "5d"), ("\t", "2.5")])]
+    found = read_alarm_levels(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
+    assert [(r.site_id, r.water_level_limit) for r in found.orderBy("line_no").collect()] == [
+        (12, None), (12, None), (12, 2.5)]
+
+
+def test_reload_drops_dates_that_have_gone_and_keeps_late_rows(spark, scratch_dir):
+    from tankwatch.schemas import INVENTORY_LOG
+    from tankwatch.sources.inventory_store import load_inventory_log
+
+    def log(name, rows):
+        path = os.path.join(scratch_dir, name)
+        full = [(site, 1, 100, when, when, *[1.0] * 7) for site, when in rows]
+        spark.createDataFrame(full, INVENTORY_LOG).write.parquet(path)
+        return path
+
+    first, late, later = dt.datetime(2026, 3, 8, 1), dt.datetime(2026, 3, 9, 1), dt.datetime(2026, 3, 9, 0)
+    out = (f"{scratch_dir}/readings", f"{scratch_dir}/quarantine")
+    load_inventory_log(spark, log("a", [(1, first), (1, late), (None, late)]), *out)
+    again = load_inventory_log(spark, log("b", [(1, late), (2, later), (None, late)]), *out)
+    assert sorted((r.site_id, r.last_updated) for r in again.collect()) == [(1, late), (2, later)]
+    assert spark.read.parquet(out[1]).count() == 1
+
+
+def test_merging_alarms_keeps_those_already_in_the_table(spark, scratch_dir):
+    from tankwatch.jobs import merge_alarm_updates
+    from tankwatch.schemas import ALARM_LOG
+
+    def updates(name, alarm_id):
+        when = dt.datetime(2026, 3, 14, 1)
+        row = {"alarm_id": alarm_id, "site_id": 1, "is_active": True, "last_updated": when}
+        full = [tuple(row.get(f.name) for f in ALARM_LOG)]
+        spark.createDataFrame(full, ALARM_LOG).write.parquet(f"{scratch_dir}/{name}/alarm_log.parquet")
+        return f"{scratch_dir}/{name}"
+
+    one, two, table = updates("one", 1), updates("two", 2), f"{scratch_dir}/table"
+    for source in (one, two, one, two):
+        merged = merge_alarm_updates(spark, source, table)
+    assert sorted(r.alarm_id for r in merged.collect()) == [1, 2]
+
+
+def test_refresh_says_what_changed(spark):
+    from tankwatch.jobs import alarm_ops, refresh_current_alarms
+    from tankwatch.sources.tables import read_table
+
+    tables = os.path.join(data_dir(), "sf0.001")
+    found = refresh_current_alarms(spark, tables).collect()
+    whole = alarm_ops.merge_alarm_updates(None, read_table(spark, tables, "alarm_log")).collect()
+    assert sorted(str(r[:-1]) for r in found) == sorted(str(tuple(r)) for r in whole)
+    cut = dt.datetime(2026, 3, 14)
+    assert all((r.change == "unchanged") == (r.last_updated < cut) for r in found)
+
+
+def test_times_do_not_depend_on_the_session_zone(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from tankwatch.functions.times import clock_text, date_text
+    from tankwatch.sources.snapshot_files import _time_text
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # has no 02:07 on that day
+    try:
+        t = F.lit("2026-03-08 02:07:00").cast("timestamp_ntz")
+        row = spark.range(1).select(clock_text(t), date_text(t), _time_text(t)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("02:07 AM", "Mar 08, '26", "2026-03-08 02:07:00")

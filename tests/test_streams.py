@@ -221,3 +221,52 @@ def test_compaction_stands_in_for_earlier_batches_and_unfinished_ones_are_ignore
 
     plan = plan_text(read_upserts(spark, sink, schema))
     assert "PartitionFilters: [isnotnull(batch_id" in plan and "(batch_id" in plan and "> 3)" in plan
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
+    from tankwatch.streaming import jobs
+
+    folder = os.path.join(scratch_dir, "tables")
+    os.makedirs(folder)
+    for name in os.listdir(TABLES):
+        os.symlink(os.path.join(TABLES, name), os.path.join(folder, name))
+    for name in ("inventory_log.parquet", "alarm_log.parquet"):
+        os.unlink(os.path.join(folder, name))
+        spark.read.parquet(os.path.join(TABLES, name)).repartition(3).write.parquet(os.path.join(folder, name))
+    for job in ("stream_tank_status", "stream_stale_sites", "stream_active_alarms", "stream_bucket_readings"):
+        assert_same(getattr(jobs, job)(spark, folder), TABLES, SQL[job])
+
+
+def test_silent_sites_turn_stale_without_new_readings(spark):
+    from tankwatch.streaming.jobs import recheck_stale_sites
+
+    rows = recheck_stale_sites(spark, TABLES).collect()
+    assert rows and all(r.stale_now for r in rows if r.stale_before)
+    assert any(r.stale_now and not r.stale_before for r in rows)
+
+
+def test_alarms_of_unnamed_sites_and_ties_across_batches(spark, scratch_dir):
+    import datetime as dt
+
+    fleet = Fleet(spark, TABLES)
+    code = fleet.alarm_codes.join(fleet.alarm_categories.withColumnRenamed("code", "category").drop("name"), "category")
+    code = code.where("code != 7112").first()
+    status = fleet.alarm_statuses.first().code
+    sites = spark.createDataFrame([(1, None)], "site_id long, name string")
+    when = dt.datetime(2026, 3, 14, 12)
+    landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+
+    def version(alarm_id, active):
+        row = {"alarm_id": alarm_id, "site_id": 1, "code": code.code, "status": status, "is_active": active,
+               "date_time": when, "last_updated": when}
+        frame = spark.createDataFrame([tuple(row.get(f.name) for f in ALARM_LOG)], ALARM_LOG)
+        frame.write.mode("append").parquet(landing)
+        start_active_alarms(
+            read_stream(spark, landing, ALARM_LOG), f"{work}/sink", f"{work}/checkpoint", fleet.alarm_codes,
+            fleet.alarm_categories, fleet.alarm_devices, fleet.alarm_statuses, sites,
+        ).awaitTermination()
+
+    version(1, True)
+    version(2, True)
+    version(2, False)
+    assert active_alarms_view(spark, f"{work}/sink", ntz("2026-03-14 23:59:59")).count() == 1
