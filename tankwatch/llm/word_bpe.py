@@ -40,7 +40,7 @@ WORD_END = "</w>"
 NEVER = 1 << 40  # the time of loss of an arc that stays
 
 # Entries kept in memory by a task before it starts its look-up tables afresh.
-MEMO_LIMIT, PIECE_LIMIT = 500_000, 600_000
+MEMO_LIMIT, PIECE_LIMIT = 400_000, 350_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
