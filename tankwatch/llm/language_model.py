@@ -84,15 +84,15 @@ def build_trie(counts: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS
         order -= 1
         shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1)).alias("gram")
         grams = settle(grams.groupBy(shorter).agg(F.sum("n").alias("n")))
-    rows = grams.toPandas()
-    return ByteTrie(rows["gram"].to_numpy(np.int64).astype(np.uint64), rows["n"].to_numpy(float), order)
+    rows = grams.toArrow()  # columns, not one Python object for each row
+    return ByteTrie(rows["gram"].to_numpy().astype(np.uint64), rows["n"].to_numpy().astype(float), order)
 
 
 def frequent_words(counts: DataFrame, limit: int = MAX_FREQUENT) -> DataFrame:
     """The words above the lowest count that leaves at most ``limit`` of them."""
-    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
-    within = sizes[sizes["words"].cumsum() <= limit]
-    return counts.filter(F.col("n") >= (int(within["n"].min()) if len(within) else 2**62))
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toArrow().sort_by([("n", "descending")])
+    within = sizes["n"].to_numpy()[np.cumsum(sizes["words"].to_numpy()) <= limit]
+    return counts.filter(F.col("n") >= (int(within[-1]) if len(within) else 2**62))
 
 
 def score_texts(documents: DataFrame, training: DataFrame, order: int = ORDER) -> DataFrame:
@@ -108,13 +108,13 @@ def score_texts(documents: DataFrame, training: DataFrame, order: int = ORDER) -
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     scale = float(np.log10(size.tokens + 0.5 * (size.words + 1)))
     trie = build_trie(counts, order)
-    frequent = frequent_words(counts).toPandas()
-    known = list(map(bytes, frequent["word"]))
+    frequent = frequent_words(counts).toArrow()
+    known = frequent["word"].to_pylist()
     shared = spark.sparkContext.broadcast(
         {
             "trie": vars(trie),
             "index": {word: i for i, word in enumerate(known)},
-            "base": np.log10(frequent["n"].to_numpy(float) + 0.5) - scale,
+            "base": np.log10(frequent["n"].to_numpy() + 0.5) - scale,
             "score": trie.log10(known),
         }
     )
