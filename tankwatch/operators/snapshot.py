@@ -47,6 +47,19 @@ def attach_sites(named: DataFrame, sites: DataFrame) -> DataFrame:
     return joined.select(*[named[c] for c in named.columns], "store_name")
 
 
+def attach_sites_to_many(named: DataFrame, sites: DataFrame) -> DataFrame:
+    """The rows of ``attach_sites`` for readings that are not reduced to one per tank.
+
+    A right join can't split a site that holds a large share of the readings. Here they
+    meet the sites in an inner join, which can, and the sites without readings are added.
+    """
+    names = sites.select(F.col("site_id").alias("_site"), F.col("name").alias("store_name"))
+    joined = named.join(names, named["site_id"] == names["_site"]).drop("_site")
+    heard = named.select(F.col("site_id").alias("_site")).distinct()
+    silent = names.join(heard, "_site", "left_anti").drop("_site")
+    return joined.unionByName(silent, allowMissingColumns=True)
+
+
 def sort_by_site(snapshot: DataFrame) -> DataFrame:
     """Sort by the reading-side site id, name-only rows first."""
     return snapshot.orderBy(F.col("site_id").asc_nulls_first())

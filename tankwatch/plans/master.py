@@ -11,8 +11,13 @@ from tankwatch.schemas import MASTER_FIELDS, SETUP_MEASURES
 from tankwatch.sources.setup_exports import read_alarm_levels, read_tank_setup
 
 
-def numbered_inputs(storage: DataFrame, sites: DataFrame, export_lines: DataFrame):
-    """(roster, setup, sheet), each numbered per site from 0, in one numbering pass.
+ROSTER_FIELDS = ["storage_type_id", "storage_id", "tank_name", "product_name", "store_name"]
+
+
+def number_inputs(storage: DataFrame, sites: DataFrame, export_lines: DataFrame) -> DataFrame:
+    """Roster, setup and sheet records, each numbered per site from 0, in one numbering pass.
+
+    A row holds one record, in ``_roster``, ``_setup`` or ``_sheet``; ``_side`` says which.
 
     Roster tanks of known sites are numbered by storage id, setup records by
     line number, and alarm-sheet lines by file and line. The three inputs are
@@ -22,9 +27,8 @@ def numbered_inputs(storage: DataFrame, sites: DataFrame, export_lines: DataFram
     roster = tank_roster(storage, sites).where(F.col("site_id").isNotNull())
     setup = read_tank_setup(export_lines)
     sheet = read_alarm_levels(export_lines).where(F.col("site_id").isNotNull())
-    roster_cols = ["storage_type_id", "storage_id", "tank_name", "product_name", "store_name"]
     setup_cols = ["line_no", *SETUP_MEASURES]
-    roster_item = F.struct(*[F.col(c) for c in roster_cols])
+    roster_item = F.struct(*[F.col(c) for c in ROSTER_FIELDS])
     setup_item = F.struct(*[F.col(c) for c in setup_cols])
     sheet_item = F.struct(F.col("water_level_limit"))
 
@@ -53,15 +57,20 @@ def numbered_inputs(storage: DataFrame, sites: DataFrame, export_lines: DataFram
         .unionByName(tagged("setup", F.lit(""), "line_no"))
         .unionByName(tagged("sheet", F.col("file_name"), "line_no"))
     )
-    numbered = number_within(union, ["_side", "site_id"], ["_file", "_pos"])
+    return number_within(union, ["_side", "site_id"], ["_file", "_pos"])
+
+
+def numbered_inputs(storage: DataFrame, sites: DataFrame, export_lines: DataFrame):
+    """(roster, setup, sheet) as three tables, each numbered per site from 0."""
+    numbered = number_inputs(storage, sites, export_lines)
 
     def side(name: str, cols: list[str]) -> DataFrame:
         rows = numbered.where(F.col("_side") == name)
         return rows.select("site_id", "ordinal", *[F.col(f"_{name}.{c}").alias(c) for c in cols])
 
     return (
-        side("roster", roster_cols),
-        side("setup", setup_cols),
+        side("roster", ROSTER_FIELDS),
+        side("setup", ["line_no", *SETUP_MEASURES]),
         side("sheet", ["water_level_limit"]),
     )
 
@@ -70,13 +79,18 @@ def build_tank_master(storage: DataFrame, sites: DataFrame, export_lines: DataFr
     """Each physical tank's roster fields, seven setup measures and water limit.
 
     The setup export has no key, so the n-th tank of a site (by storage id)
-    pairs with the site's n-th setup record and n-th sheet line. Full outer
-    joins on (site, position) keep a position present in only some inputs,
-    and a site without tanks keeps its name-only roster row.
+    pairs with the site's n-th setup record and n-th sheet line. One aggregate
+    on (site, position) picks them, so a position present in only some inputs
+    stays, and a site without tanks keeps its name-only roster row.
     """
-    roster, setup, sheet = numbered_inputs(storage, sites, export_lines)
-    setup = setup.select("site_id", "ordinal", *SETUP_MEASURES)
-    aligned = roster.join(setup, ["site_id", "ordinal"], "full").join(sheet, ["site_id", "ordinal"], "full")
+    records = [F.first(c, ignorenulls=True).alias(c) for c in ("_roster", "_setup", "_sheet")]
+    aligned = number_inputs(storage, sites, export_lines).groupBy("site_id", "ordinal").agg(*records)
+    aligned = aligned.select(
+        "site_id",
+        *[F.col(f"_roster.{c}") for c in ROSTER_FIELDS],
+        *[F.col(f"_setup.{c}") for c in SETUP_MEASURES],
+        "_sheet.water_level_limit",
+    )
     empty_sites = tank_roster(storage, sites).where(F.col("site_id").isNull())
     for name in SETUP_MEASURES:
         empty_sites = empty_sites.withColumn(name, F.lit(None).cast("decimal(12,2)"))

@@ -16,6 +16,7 @@ from tankwatch.operators.readings import filter_storage_types, keyed, latest_rea
 from tankwatch.operators.snapshot import (
     TANK_STRUCT_FIELDS,
     attach_sites,
+    attach_sites_to_many,
     attach_storage,
     ordered_list,
     project_tanks,
@@ -179,4 +180,4 @@ def bucket_snapshot(
         F.coalesce(F.max(F.when(t >= current, current).otherwise(previous)), previous).alias("b")
     ).scalar()
     in_bucket = window_rows.where((t >= chosen) & (t < chosen + step))
-    return attach_sites(in_bucket, sites).withColumn("bucket_start", chosen)
+    return attach_sites_to_many(in_bucket, sites).withColumn("bucket_start", chosen)

@@ -39,8 +39,9 @@ def load_inventory_log(
 
     Rows with a NULL key part or stored time go, unchanged, to
     ``quarantine_path``. A run is a full reload: the source holds the whole log, and
-    both outputs are replaced by what it holds now, dates that have gone included. Rows are sorted by date within each task so each task
-    writes one file per date it holds, with no shuffle.
+    both outputs are replaced by what it holds now, dates that have gone included.
+    Rows are sorted by date within each task so each task writes one file per date
+    it holds, with no shuffle.
     """
     readings = spark.read.schema(INVENTORY_LOG).parquet(source_path)
     valid, quarantine = split_keyable_readings(readings)

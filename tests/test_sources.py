@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tankwatch import jobs
-from tankwatch.sources.database import range_predicates
+from tankwatch.sources.database import even_cuts, range_predicates
 from tankwatch.sources.level_files import read_warning_levels, write_warning_levels
 from tankwatch.sources.master_files import master_lines
 from tankwatch.sources.snapshot_files import read_snapshot, snapshot_lines, write_snapshot
@@ -29,6 +29,13 @@ def test_range_predicates_cover_every_value_once(spark):
     assert "{ts '2026-03-08 12:00:00.000000'}" in ts[0]
 
 
+def test_a_clock_years_ahead_leaves_the_ranges_balanced():
+    days = [(dt.date(2031, 1, 1), 1), *((dt.date(2026, 3, d), 1000) for d in range(8, 12))]
+    cuts = even_cuts(days, 4)
+    assert [c.date().day for c in cuts] == [9, 10, 11] and max(cuts) < dt.datetime(2026, 3, 12)
+    assert even_cuts([], 4) == []
+
+
 def test_snapshot_file_round_trip(spark, scratch_dir):
     # Made-up snapshot rows: a name with a comma and blanks, a NULL volume, sub-second time.
     rows = spark.createDataFrame(
