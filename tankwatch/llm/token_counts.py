@@ -68,10 +68,10 @@ def count_tokens(documents: DataFrame, definition: str, cache: str) -> DataFrame
     spark = documents.sparkSession
     version = hashlib.sha256(definition.encode()).hexdigest()
     documents = documents.withColumn("content", content_digest(F.col("text")))
-    missing = documents.select("content", "text")
+    # Copies are combined before the shuffle, so a content that very many rows share stays small.
+    missing = documents.groupBy("content").agg(F.first("text").alias("text"))
     if path_exists(spark, cache):
         missing = missing.join(_stored(spark, cache, version), "content", "left_anti")
-    missing = missing.groupBy("content").agg(F.first("text").alias("text"))
     shared = spark.sparkContext.broadcast({"definition": definition})
 
     def start():
@@ -90,9 +90,13 @@ def count_tokens(documents: DataFrame, definition: str, cache: str) -> DataFrame
 
 
 def _stored(spark: SparkSession, cache: str, version: str) -> DataFrame:
-    """The counts of one tokenizer; two jobs that ran at once may both have added a content."""
+    """The counts of one tokenizer; two jobs that ran at once may both have added a content.
+
+    Grouping by the cache's whole key leaves the shuffle by content to the join that follows,
+    which can then split a content that very many documents share.
+    """
     stored = spark.read.schema(CACHE_SCHEMA).parquet(cache).filter(F.col("tokenizer") == version)
-    return stored.groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
+    return stored.groupBy("tokenizer", "content").agg(F.max("n_tokens").alias("n_tokens")).drop("tokenizer")
 
 
 def count_document_tokens(spark: SparkSession, tables_dir: str, cache: str | None = None) -> DataFrame:
