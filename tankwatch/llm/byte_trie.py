@@ -1,93 +1,108 @@
 """Prediction by partial matching over the bytes of words.
 
-The trie holds, for every context of up to ``order`` bytes, how often each byte followed
-it. A byte is predicted from the longest context that knows it. Each longer context that
-does not costs an escape, estimated as half a count for each different byte (method D), and the
+For every context of up to ``ORDER`` bytes it is known how often each byte followed it. A
+byte is predicted from the longest context that knows it. Each longer context that does not
+costs an escape, estimated as half a count for each different byte (method D), and the
 bytes it does know are excluded further down, as they would have been predicted there.
 
 A word is spelled with a closing blank, and contexts do not reach back beyond its start,
 so a text's code length is the sum over its words.
+
+The trie is a table, not an object: each level holds one row per context and byte, and is
+computed from the next shorter level by a join. It may grow with the corpus without limit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tankwatch.llm.frames import settle
+
+ORDER = 5  # longest context in bytes
 
 END = b"\n"  # the end of a text, a word of its own
 
+_LEVEL = ("n", "total", "kinds", "after")  # what a level tells the next longer one
+
 
-def grams_of(words: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
+def grams_of(words: list[bytes], order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
     """Each predicted byte with its context, packed into a number, and the words' lengths."""
     blank = b" " * order
     spelled = [w if w == END else w + b" " for w in words]
     lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
-    text = np.frombuffer(blank + blank.join(spelled), np.uint8).astype(np.uint64)
-    packed = np.zeros(max(0, len(text) - order), np.uint64)
+    text = np.frombuffer(blank + blank.join(spelled), np.uint8).astype(np.int64)
+    packed = np.zeros(max(0, len(text) - order), np.int64)
     for back in range(order, -1, -1):
-        packed = (packed << np.uint64(8)) | text[order - back : len(text) - back]
+        packed = (packed << 8) | text[order - back : len(text) - back]
     begins = np.cumsum(lengths + order) - lengths - order
     inside = np.arange(lengths.sum()) + np.repeat(begins - (np.cumsum(lengths) - lengths), lengths)
     return packed[inside], lengths
 
 
-def keep_last(grams: np.ndarray, context: int) -> np.ndarray:
-    return grams & np.uint64((1 << 8 * (context + 1)) - 1)
-
-
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, where = np.unique(keys, return_inverse=True)
-    return found, np.bincount(where, counts, len(found))
-
-
-def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of ``wanted`` in the sorted ``keys``, and which of them are there."""
-    at = np.searchsorted(keys, wanted)
-    at[at == len(keys)] = 0
-    return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
-
-
-class ByteTrie:
-    """Counts of all contexts, one level for each context length from 0 to ``order``."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
-        self.order = order
-        self.levels = []
-        for k in range(order + 1):
-            keys, n = summed(keep_last(grams, k), counts)
-            contexts, where = np.unique(keys >> np.uint64(8), return_inverse=True)
-            total = np.bincount(where, n, len(contexts))
-            kinds = np.bincount(where, minlength=len(contexts)).astype(float)
-            covered = np.zeros(len(contexts))  # what the next shorter context counts for these bytes
-            if k:
-                shorter, shorter_n = self.levels[-1][:2]
-                at, _ = look_up(shorter, keep_last(keys, k - 1))
-                covered = np.bincount(where, shorter_n[at], len(contexts))
-            self.levels.append((keys, n, contexts, total, kinds, covered))
-
-    def log10(self, words: list[bytes], at_once: int = 20_000) -> np.ndarray:
-        """The log10 probability of each word; ``at_once`` bounds the memory it takes."""
-        parts = (words[at : at + at_once] for at in range(0, len(words), at_once))
-        return np.concatenate([np.zeros(0), *map(self._log10, parts)])
-
-    def _log10(self, words: list[bytes]) -> np.ndarray:
-        grams, lengths = grams_of(words, self.order)
-        score = np.zeros(len(grams))
-        open_ = np.arange(len(grams))  # bytes not predicted yet
-        hidden = np.zeros((2, len(grams)))  # count and number of bytes excluded at this level
-        for k in range(self.order, -1, -1):
-            keys, n, contexts, total, kinds, covered = self.levels[k]
-            wanted = keep_last(grams[open_], k)
-            context, met = look_up(contexts, wanted >> np.uint64(8))
-            at, seen = look_up(keys, wanted)
-            if not len(contexts):
-                continue
-            left = np.where(met, total[context] - hidden[0], 0)
-            new = np.where(met, kinds[context] - hidden[1], 0)
-            useful = new > 0
-            share = np.where(seen, n[at] - 0.5, 0.5 * new)[useful] / left[useful]
-            score[open_[useful]] += np.log10(share)
-            hidden = np.where(met, [covered[context], kinds[context]], 0)[:, ~seen]
-            open_ = open_[~seen]
-        score[open_] -= np.log10(np.maximum(256 - hidden[1], 1))
-        begins = np.cumsum(lengths) - lengths
-        return np.add.reduceat(score, begins)
+def spell(words: DataFrame) -> DataFrame:
+    """One row for each byte of every word: the word's ``id`` and ``n``, and the ``gram``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, lengths = grams_of(batch.column("word").to_pylist())
+            columns = [np.repeat(batch.column(c).to_numpy(), lengths) for c in ("id", "n")]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in [*columns, grams]], names=["id", "n", "gram"])
+
+    return words.select("id", "n", "word").mapInArrow(run, "id long, n long, gram long")
+
+
+def last_bytes(count: int) -> Column:
+    return F.col("gram").bitwiseAND(F.lit((1 << 8 * count) - 1))
+
+
+def log_share(n: Column, total: Column, kinds: Column, after: Column, hidden_n: Column, hidden_kinds: Column) -> Column:
+    """A byte's log10 probability from one level down, without the bytes excluded there."""
+    left, new = total - hidden_n, kinds - hidden_kinds
+    escape = F.when(new > 0, F.log10(0.5 * new) - F.log10(left)).otherwise(0.0)
+    return F.when(n > 0, F.log10(n - 0.5) - F.log10(left)).otherwise(escape + after)
+
+
+def score_grams(grams: DataFrame) -> DataFrame:
+    """The log10 probability of each ``gram``; its ``n`` is zero if training has not met it."""
+    context = Window.partitionBy(F.shiftright("gram", 8))  # at most 256 rows, one for each byte
+    nothing = F.lit(0)
+    level = None
+    for k in range(ORDER + 1):
+        shorter = level
+        level = grams.groupBy(last_bytes(k + 1).alias("gram")).agg(F.sum("n").alias("n"))
+        if shorter is None:
+            level = level.withColumn("below_n", F.lit(0))
+        else:
+            shorter = shorter.select(F.col("gram").alias("suffix"), *(F.col(c).alias(f"below_{c}") for c in _LEVEL))
+            if k <= 2:  # levels of at most 256 and 65,536 rows
+                shorter = F.broadcast(shorter)
+            level = level.withColumn("suffix", last_bytes(k)).join(shorter, "suffix")
+        level = level.withColumns(
+            {
+                "total": F.sum("n").over(context),
+                "kinds": F.sum((F.col("n") > 0).cast("long")).over(context),
+                "covered": F.sum(F.when(F.col("n") > 0, F.col("below_n")).otherwise(0)).over(context),
+            }
+        )
+        if shorter is None:  # bytes that no context knows are equally likely
+            after = -F.log10(F.greatest(256 - F.col("kinds"), F.lit(1)))
+        else:
+            after = log_share(*(F.col(f"below_{c}") for c in _LEVEL), F.col("covered"), F.col("kinds"))
+        level = level.select("gram", "n", "total", "kinds", after.alias("after"))
+    return level.select("gram", log_share(*map(F.col, _LEVEL), nothing, nothing).alias("share"))
+
+
+def score_words(words: DataFrame) -> DataFrame:
+    """Add ``score``, the log10 probability of each ``word``, to a table with a unique ``id``.
+
+    ``n`` is how often a word occurs in training; words with zero are scored but teach nothing.
+    """
+    spelled = spell(words)
+    grams = settle(spelled.groupBy("gram").agg(F.sum("n").alias("n")))
+    scores = spelled.join(score_grams(grams), "gram").groupBy("id").agg(F.sum("share").alias("score"))
+    return words.join(scores, "id")

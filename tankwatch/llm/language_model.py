@@ -1,9 +1,9 @@
 """Scores documents with a byte-level language model learned from the corpus.
 
 Both the model and the word-frequency baseline beside it give a text the sum of its words'
-scores, so each training word is counted once over the whole corpus. Frequent words, up to a
-fixed number, travel to every task with their scores. The others are few per document; they
-are looked up by a join with the table of word counts.
+scores, so each word is counted and scored once over the whole corpus, in a table that grows
+with it. The most frequent words, up to a fixed number, travel to every task with their
+scores. The others are few per document; they are looked up by a join with that table.
 
 Words are the runs between ASCII white space, A-Z lower-cased; each text ends with an end
 token, which counts as one.
@@ -21,20 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tankwatch.llm.byte_trie import END, ByteTrie, grams_of, keep_last, summed
+from tankwatch.llm.byte_trie import END, score_words
 from tankwatch.llm.frames import add_columns, fold, read, settle
 
-#: Longest context in bytes. It shrinks if the contexts would outgrow MAX_GRAMS.
-ORDER = 5
-MAX_GRAMS = 2_000_000
-
 #: Words sent to every task.
 MAX_FREQUENT = 150_000
 
 _FIELDS = [
     T.StructField("n_tokens", T.LongType()),
-    T.StructField("n_frequent", T.LongType()),
-    T.StructField("frequent_base", T.DoubleType()),
+    T.StructField("n_known", T.LongType()),
+    T.StructField("base_score", T.DoubleType()),
     T.StructField("score", T.DoubleType()),
     T.StructField("rare", T.ArrayType(T.BinaryType())),
 ]
@@ -46,8 +42,8 @@ def words_of(text: str | None) -> list[bytes]:
     return words
 
 
-def count_words(documents: DataFrame) -> DataFrame:
-    """How often each word occurs in all texts: word, n."""
+def count_words(documents: DataFrame, name: str) -> DataFrame:
+    """How often words occur: ``word`` and a count called ``name``, in parts to be added up."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[bytes] = Counter()
@@ -55,7 +51,7 @@ def count_words(documents: DataFrame) -> DataFrame:
         def flush() -> pa.RecordBatch:
             columns = [pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())]
             found.clear()
-            return pa.RecordBatch.from_arrays(columns, names=["word", "n"])
+            return pa.RecordBatch.from_arrays(columns, names=["word", name])
 
         for batch in batches:
             for text in batch.column("text").to_pylist():
@@ -64,38 +60,24 @@ def count_words(documents: DataFrame) -> DataFrame:
                     yield flush()
         yield flush()
 
-    return documents.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return documents.select("text").mapInArrow(count, f"word binary, {name} long")
 
 
-def build_trie(counts: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> ByteTrie:
-    """The byte contexts of all counted words."""
+def word_table(documents: DataFrame, training: DataFrame) -> DataFrame:
+    """Every word once: its ``id``, its count ``n`` in training and ``used`` in the documents."""
+    parts = count_words(training, "n").unionByName(count_words(documents, "used"), allowMissingColumns=True)
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "used")]
+    return parts.groupBy("word").agg(*sums).withColumn("id", F.monotonically_increasing_id())
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                grams, lengths = grams_of(batch.column("word").to_pylist(), order)
-                keys, n = summed(grams, np.repeat(batch.column("n").to_numpy(), lengths))
-                columns = [pa.array(keys.astype(np.int64)), pa.array(n.astype(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, names=["gram", "n"])
-
-    grams = counts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    grams = settle(grams)
-    while order and grams.count() > max_grams:
-        order -= 1
-        shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1)).alias("gram")
-        grams = settle(grams.groupBy(shorter).agg(F.sum("n").alias("n")))
-    rows = grams.toArrow()  # columns, not one Python object for each row
-    return ByteTrie(rows["gram"].to_numpy().astype(np.uint64), rows["n"].to_numpy().astype(float), order)
-
-
-def frequent_words(counts: DataFrame, limit: int = MAX_FREQUENT) -> DataFrame:
-    """The words above the lowest count that leaves at most ``limit`` of them."""
-    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toArrow().sort_by([("n", "descending")])
-    within = sizes["n"].to_numpy()[np.cumsum(sizes["words"].to_numpy()) <= limit]
-    return counts.filter(F.col("n") >= (int(within[-1]) if len(within) else 2**62))
-
-
-def score_texts(documents: DataFrame, training: DataFrame, order: int = ORDER) -> DataFrame:
+
+def frequent_words(words: DataFrame, limit: int = MAX_FREQUENT) -> DataFrame:
+    """The words used more than others, as many as ``limit`` allows without splitting ties."""
+    sizes = words.groupBy("used").agg(F.count("*").alias("words")).toArrow().sort_by([("used", "descending")])
+    within = sizes["used"].to_numpy()[np.cumsum(sizes["words"].to_numpy()) <= limit]
+    return words.filter(F.col("used") >= (int(within[-1]) if len(within) else 2**62))
+
+
+def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     """Score each whole ``text`` of ``documents`` by what the texts of ``training`` teach.
 
     Adds n_tokens, n_known (tokens that occur in training), train_tokens, ``base_score`` (sum
@@ -103,61 +85,47 @@ def score_texts(documents: DataFrame, training: DataFrame, order: int = ORDER) -
     model). A NULL or empty text is just its end token. Without training texts every byte is
     equally likely. The text is not passed on; input columns named like new ones are replaced.
     """
-    spark = documents.sparkSession
-    counts = settle(count_words(training))
-    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
+    counted = settle(word_table(documents, training))
+    size = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("words")).first()
     scale = float(np.log10(size.tokens + 0.5 * (size.words + 1)))
-    trie = build_trie(counts, order)
-    frequent = frequent_words(counts).toArrow()
-    known = frequent["word"].to_pylist()
-    shared = spark.sparkContext.broadcast(
+    base = F.log10(F.col("n") + 0.5) - F.lit(scale)
+    words = settle(score_words(counted).select("word", "used", (F.col("n") > 0).alias("known"), base.alias("base"), "score"))
+    frequent = frequent_words(words).toArrow()
+    shared = documents.sparkSession.sparkContext.broadcast(
         {
-            "trie": vars(trie),
-            "index": {word: i for i, word in enumerate(known)},
-            "base": np.log10(frequent["n"].to_numpy() + 0.5) - scale,
-            "score": trie.log10(known),
+            "index": {word: i for i, word in enumerate(frequent["word"].to_pylist())},
+            **{c: frequent[c].to_numpy() for c in ("known", "base", "score")},
         }
     )
 
     def start():
         held = shared.value
-        index, base, score = held["index"].get, held["base"], held["score"]
-        trie = ByteTrie.__new__(ByteTrie)
-        vars(trie).update(held["trie"])
+        index, known, base, score = held["index"].get, held["known"], held["base"], held["score"]
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-            rows, rare = [], []
+            rows = []
             for text in batch.column("text").to_pylist():
-                words = words_of(text)
-                at = np.fromiter(map(index, words, repeat(-1)), np.int64, len(words))
-                met = at[at >= 0]
-                rare.append([words[i] for i in np.flatnonzero(at < 0)])
-                rows.append((len(words), len(met), base[met].sum(), score[met].sum()))
-            others = list(set().union(*rare))
-            scores = dict(zip(others, trie.log10(others).tolist(), strict=True))
-            total = [row[3] + sum(map(scores.__getitem__, words)) for row, words in zip(rows, rare, strict=True)]
-            first = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))]
-            return [*first, pa.array(total, pa.float64()), pa.array(rare, pa.list_(pa.binary()))]
+                found = words_of(text)
+                at = np.fromiter(map(index, found, repeat(-1)), np.int64, len(found))
+                met, rare = at[at >= 0], [found[i] for i in np.flatnonzero(at < 0)]
+                rows.append((len(found), int(known[met].sum()), base[met].sum(), score[met].sum(), rare))
+            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
+            return [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
 
         return compute
 
-    kept = [c for c in documents.columns if c != "text"]
+    kept = [c for c in documents.columns if c.lower() not in {"text", "train_tokens"}]
     scored = add_columns(documents, start, _FIELDS, kept)
-    scored = settle(scored.withColumn("row", F.monotonically_increasing_id()))
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
-    # Every rare word starts from the value of an unseen one; a known word adds the rest.
-    known_rare = rare.groupBy("row").agg(
-        F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 0.5) - F.log10(F.lit(0.5))).alias("rare_base")
+    scored = settle(scored.withColumn("_row", F.monotonically_increasing_id()))
+    rare = scored.select("_row", F.explode("rare").alias("word")).join(words, "word").groupBy("_row")
+    rare = rare.agg(
+        F.count_if("known").alias("_known"), F.sum("base").alias("_base"), F.sum("score").alias("_score")
+    )
+    added = {"n_known": "_known", "base_score": "_base", "score": "_score"}
+    whole = scored.join(rare, "_row", "left").withColumns(
+        {name: F.col(name) + F.coalesce(part, F.lit(0)) for name, part in added.items()}
     )
-    unseen = float(np.log10(0.5)) - scale
-    new = {
-        "n_known": F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)),
-        "train_tokens": F.lit(int(size.tokens)).cast("long"),
-        "base_score": F.col("frequent_base") + F.size("rare") * F.lit(unseen) + F.coalesce("rare_base", F.lit(0.0)),
-    }
-    joined = scored.join(known_rare, "row", "left").withColumns(new)
-    kept = [c for c in kept if c not in {*new, "n_tokens", "score"}]
-    return joined.select(*kept, "n_tokens", *new, "score")
+    return whole.withColumn("train_tokens", F.lit(int(size.tokens)).cast("long")).drop("_row", "rare", *added.values())
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tankwatch.llm import decontamination, language_id, language_model, personal_data
+from tankwatch.llm import byte_trie, decontamination, language_id, language_model, personal_data
 from tankwatch.llm import simhash, token_counts, toxicity, url_rules, vector_search, word_bpe
 
 WORDS = "the quick brown fox jumps over a lazy dog near the river bank while rain falls on old stones".split()
@@ -141,9 +141,46 @@ def test_word_scores_equal_their_formula(documents, nothing):
 
 
 def test_rare_words_score_as_frequent_ones_do(documents, monkeypatch):
-    whole = sorted(round(r.base_score, 6) for r in language_model.score_texts(documents, documents).collect())
+    def scores():
+        found = language_model.score_texts(documents, documents.where("doc_id < 5")).collect()
+        return sorted((r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in found)
+
+    whole = scores()
     monkeypatch.setattr(language_model.frequent_words, "__defaults__", (2,))
-    assert sorted(round(r.base_score, 6) for r in language_model.score_texts(documents, documents).collect()) == whole
+    assert scores() == whole
+
+
+def test_byte_model_equals_a_plain_search_of_contexts(spark):
+    taught = {b"banana": 3, b"bandana": 1, b"band": 2, b"\n": 4, "é".encode(): 1}
+    followed = {}  # context -> how often each byte came next
+    for word, n in taught.items():
+        for gram in byte_trie.grams_of([word])[0].tolist():
+            spelled = gram.to_bytes(byte_trie.ORDER + 1, "big")
+            for k in range(byte_trie.ORDER + 1):
+                followed.setdefault(spelled[byte_trie.ORDER - k : -1], Counter())[spelled[-1]] += n
+
+    def plain(word):
+        total = 0.0
+        for gram in byte_trie.grams_of([word])[0].tolist():
+            *context, byte = gram.to_bytes(byte_trie.ORDER + 1, "big")
+            excluded = set()
+            for k in range(byte_trie.ORDER, -1, -1):
+                counts = followed.get(bytes(context[len(context) - k :]), {})
+                left = {b: n for b, n in counts.items() if b not in excluded}
+                if byte in left:
+                    total += math.log10((left[byte] - 0.5) / sum(left.values()))
+                    break
+                if left:
+                    total += math.log10(0.5 * len(left) / sum(left.values()))
+                excluded |= set(counts)
+            else:
+                total -= math.log10(256 - len(excluded))
+        return total
+
+    words = [*taught, b"ban", b"xyz", b"nab", b"a" * 3000, b"\xff"]
+    rows = [(i, w, taught.get(w, 0)) for i, w in enumerate(words)]
+    found = byte_trie.score_words(spark.createDataFrame(rows, "id long, word binary, n long")).collect()
+    assert {bytes(r.word): round(r.score, 6) for r in found} == {w: round(plain(w), 6) for w in words}
 
 
 def test_languages_and_toxicity_on_held_out_texts(spark):
