@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tankwatch.llm.frames import settle
 
@@ -27,6 +28,8 @@ ORDER = 5  # longest context in bytes
 
 END = b"\n"  # the end of a text, a word of its own
 
+BLOCK_BITS = 16  # up to 65,536 words are scored together
+
 _LEVEL = ("n", "total", "kinds", "after")  # what a level tells the next longer one
 
 
@@ -44,16 +47,50 @@ def grams_of(words: list[bytes], order: int = ORDER) -> tuple[np.ndarray, np.nda
     return packed[inside], lengths
 
 
+def pieces(words: list[bytes], at_once: int = 1 << 20) -> Iterator[slice]:
+    """Runs of words of about ``at_once`` bytes, so that long ones take no more memory."""
+    start, size = 0, 0
+    for at, word in enumerate(words):
+        size += len(word)
+        if size >= at_once or at + 1 == len(words):
+            yield slice(start, at + 1)
+            start, size = at + 1, 0
+
+
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found, where = np.unique(keys, return_inverse=True)
+    return found, np.bincount(where, counts, len(found)).astype(np.int64)
+
+
 def spell(words: DataFrame) -> DataFrame:
-    """One row for each byte of every word: the word's ``id`` and ``n``, and the ``gram``."""
+    """The grams that occur in each ``block`` of words, and how often in training: ``n``.
+
+    A gram may come up in several rows of a block; their counts add up.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held = None, (np.empty(0, np.int64), np.empty(0, np.int64))
         for batch in batches:
-            grams, lengths = grams_of(batch.column("word").to_pylist())
-            columns = [np.repeat(batch.column(c).to_numpy(), lengths) for c in ("id", "n")]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in [*columns, grams]], names=["id", "n", "gram"])
-
-    return words.select("id", "n", "word").mapInArrow(run, "id long, n long, gram long")
+            blocks, counts, spelled = (batch.column(c) for c in ("block", "n", "word"))
+            blocks, counts, spelled = blocks.to_numpy(), counts.to_numpy(), spelled.to_pylist()
+            for current in np.unique(blocks):
+                if current != block:
+                    yield from packed(block, *held)
+                    block, held = current, (held[0][:0], held[1][:0])
+                mine = np.flatnonzero(blocks == current)
+                chosen = [spelled[i] for i in mine]
+                for part in pieces(chosen):
+                    grams, lengths = grams_of(chosen[part])
+                    n = np.repeat(counts[mine[part]], lengths)
+                    held = summed(np.concatenate([held[0], grams]), np.concatenate([held[1], n]))
+        yield from packed(block, *held)
+
+    def packed(block: int | None, grams: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if len(grams):
+            columns = [np.full(len(grams), block, np.int64), grams, n]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "gram", "n"])
+
+    return words.select("block", "n", "word").mapInArrow(run, "block long, gram long, n long")
 
 
 def last_bytes(count: int) -> Column:
@@ -101,8 +138,21 @@ def score_words(words: DataFrame) -> DataFrame:
     """Add ``score``, the log10 probability of each ``word``, to a table with a unique ``id``.
 
     ``n`` is how often a word occurs in training; words with zero are scored but teach nothing.
+    Words are scored in blocks of neighbouring ids, each joined by the grams that it needs.
     """
+    words = words.withColumn("block", F.shiftright("id", BLOCK_BITS))
     spelled = spell(words)
     grams = settle(spelled.groupBy("gram").agg(F.sum("n").alias("n")))
-    scores = spelled.join(score_grams(grams), "gram").groupBy("id").agg(F.sum("share").alias("score"))
-    return words.join(scores, "id")
+    shares = spelled.select("block", "gram").join(score_grams(grams), "gram")
+
+    def add_up(block: pa.Table, known: pa.Table) -> pa.Table:
+        grams, first = np.unique(known["gram"].to_numpy(), return_index=True)
+        share = known["share"].to_numpy()[first]
+        spelled, scores = block["word"].to_pylist(), [np.empty(0)]
+        for part in pieces(spelled):
+            wanted, lengths = grams_of(spelled[part])
+            scores.append(np.add.reduceat(share[np.searchsorted(grams, wanted)], np.cumsum(lengths) - lengths))
+        return block.append_column("score", pa.array(np.concatenate(scores)))
+
+    schema = T.StructType([*words.schema, T.StructField("score", T.DoubleType())])
+    return words.groupBy("block").cogroup(shares.groupBy("block")).applyInArrow(add_up, schema).drop("block")

@@ -17,7 +17,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,32 +42,32 @@ def words_of(text: str | None) -> list[bytes]:
     return words
 
 
-def count_words(documents: DataFrame, name: str) -> DataFrame:
-    """How often words occur: ``word`` and a count called ``name``, in parts to be added up."""
+def word_table(documents: DataFrame) -> DataFrame:
+    """Every word once: its ``id``, how often it is ``used``, and ``n`` times in rows that teach."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
+        taught: Counter[bytes] = Counter()
+        other: Counter[bytes] = Counter()
 
         def flush() -> pa.RecordBatch:
-            columns = [pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())]
-            found.clear()
-            return pa.RecordBatch.from_arrays(columns, names=["word", name])
+            words = list(taught.keys() | other.keys())
+            n, rest = (np.fromiter(map(c.__getitem__, words), np.int64, len(words)) for c in (taught, other))
+            taught.clear()
+            other.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.binary()), pa.array(n), pa.array(n + rest)], names=["word", "n", "used"]
+            )
 
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                found.update(words_of(text))
-                if len(found) > 1_000_000:
+            for text, teaches in zip(batch.column("text").to_pylist(), batch.column("teaches").to_pylist(), strict=True):
+                (taught if teaches else other).update(words_of(text))
+                if len(taught) + len(other) > 1_000_000:
                     yield flush()
         yield flush()
 
-    return documents.select("text").mapInArrow(count, f"word binary, {name} long")
-
-
-def word_table(documents: DataFrame, training: DataFrame) -> DataFrame:
-    """Every word once: its ``id``, its count ``n`` in training and ``used`` in the documents."""
-    parts = count_words(training, "n").unionByName(count_words(documents, "used"), allowMissingColumns=True)
-    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "used")]
-    return parts.groupBy("word").agg(*sums).withColumn("id", F.monotonically_increasing_id())
+    parts = documents.select("text", "teaches").mapInArrow(count, "word binary, n long, used long")
+    words = parts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("used").alias("used"))
+    return words.withColumn("id", F.monotonically_increasing_id())
 
 
 def frequent_words(words: DataFrame, limit: int = MAX_FREQUENT) -> DataFrame:
@@ -77,15 +77,16 @@ def frequent_words(words: DataFrame, limit: int = MAX_FREQUENT) -> DataFrame:
     return words.filter(F.col("used") >= (int(within[-1]) if len(within) else 2**62))
 
 
-def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
-    """Score each whole ``text`` of ``documents`` by what the texts of ``training`` teach.
+def score_texts(documents: DataFrame, teaches: Column) -> DataFrame:
+    """Score each whole ``text`` by what the texts of the rows where ``teaches`` holds teach.
 
     Adds n_tokens, n_known (tokens that occur in training), train_tokens, ``base_score`` (sum
     of smoothed log10 word frequencies) and ``score`` (log10 probability under the byte
     model). A NULL or empty text is just its end token. Without training texts every byte is
-    equally likely. The text is not passed on; input columns named like new ones are replaced.
+    equally likely. A NULL ``teaches`` does not hold. The text is not passed on; input columns
+    named like new ones are replaced.
     """
-    counted = settle(word_table(documents, training))
+    counted = settle(word_table(documents.select("text", teaches.alias("teaches"))))
     size = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("words")).first()
     scale = float(np.log10(size.tokens + 0.5 * (size.words + 1)))
     base = F.log10(F.col("n") + 0.5) - F.lit(scale)
@@ -132,4 +133,4 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model and baseline scores of every document, learned without the held-out fifth."""
     documents = read(spark, tables_dir, "documents").select("doc_id", "text")
     documents = documents.withColumn("held_out", fold(F.col("doc_id"), 5) == 1)
-    return score_texts(documents, documents.filter(~F.col("held_out")))
+    return score_texts(documents, ~F.col("held_out"))

@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tankwatch.llm import byte_trie, decontamination, language_id, language_model, personal_data
 from tankwatch.llm import simhash, token_counts, toxicity, url_rules, vector_search, word_bpe
@@ -130,19 +131,20 @@ def test_personal_data_spans_and_redaction(documents, nothing):
 
 
 def test_word_scores_equal_their_formula(documents, nothing):
-    found = language_model.score_texts(documents, documents).collect()
+    found = language_model.score_texts(documents, F.lit(True)).collect()
     counts = Counter(w for r in documents.collect() for w in language_model.words_of(r.text))
     scale = math.log10(counts.total() + 0.5 * (len(counts) + 1))
     expected = sorted(
         round(sum(math.log10(counts[w] + 0.5) - scale for w in language_model.words_of(r.text)), 6) for r in documents.collect())
     assert sorted(round(r.base_score, 6) for r in found) == expected
     assert all(r.n_known == r.n_tokens and r.train_tokens == counts.total() and r.score < 0 for r in found)
-    assert language_model.score_texts(documents, nothing).where("n_known = 0").count() == documents.count()
+    assert language_model.score_texts(nothing, F.lit(True)).count() == 0
+    assert language_model.score_texts(documents, F.lit(False)).where("n_known = 0").count() == documents.count()
 
 
 def test_rare_words_score_as_frequent_ones_do(documents, monkeypatch):
     def scores():
-        found = language_model.score_texts(documents, documents.where("doc_id < 5")).collect()
+        found = language_model.score_texts(documents, F.col("doc_id") < 5).collect()
         return sorted((r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in found)
 
     whole = scores()
