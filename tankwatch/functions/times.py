@@ -40,6 +40,14 @@ def utc_instant(col: Column | str) -> Column:
     )
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from one wall-clock time to another, in any session zone."""
+    # timestamp_diff would first move both times to the session zone.
+    gap = _c(end) - _c(start)
+    whole = F.extract(F.lit("DAY"), gap) * 86400 + F.extract(F.lit("HOUR"), gap) * 3600
+    return (whole + F.extract(F.lit("MINUTE"), gap) * 60 + F.extract(F.lit("SECOND"), gap)).cast("double")
+
+
 def clock_text(col: Column | str) -> Column:
     """12-hour clock with minutes, such as ``12:07 AM``; seconds are dropped."""
     # Built from the wall-clock fields: date_format would first move the time to the session zone.

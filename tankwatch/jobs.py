@@ -28,6 +28,7 @@ from tankwatch.config import (
 )
 from tankwatch.functions.names import normalize_name
 from tankwatch.operators import alarms as alarm_ops
+from tankwatch.operators import history
 from tankwatch.operators import master as master_ops
 from tankwatch.operators import ordering
 from tankwatch.operators import readings as reading_ops
@@ -37,7 +38,7 @@ from tankwatch.plans import alarms as alarm_plans
 from tankwatch.plans import levels as level_plans
 from tankwatch.plans import master as master_plans
 from tankwatch.plans import status as status_plans
-from tankwatch.schemas import SNAPSHOT_FIELDS, TANK_KEY
+from tankwatch.schemas import SNAPSHOT_FIELDS, TANK, TANK_KEY
 from tankwatch.sources import (
     alarm_table,
     documents,
@@ -59,6 +60,10 @@ SETUP_ROTATION = 4
 # Alarm versions stored from here on are the update that a refresh merges.
 DEFAULT_REFRESH_FROM = "2026-03-14 00:00:00"
 
+# The week whose full hours the stock chart shows, both ends included.
+DEFAULT_FIRST_HOUR = "2026-03-08 01:00:00"
+DEFAULT_LAST_HOUR = "2026-03-15 00:00:00"
+
 
 # ---------------------------------------------------------------- readings
 
@@ -198,9 +203,61 @@ def bucket_snapshot(
     )
 
 
+# ---------------------------------------------------------------- history
+
+
+def _daily_balance(fleet: Fleet, as_of: AsOf) -> DataFrame:
+    log = fleet.inventory_log.where(F.col("last_updated") <= ntz(as_of))
+    units = reading_ops.filter_storage_types(fleet.storage_units)
+    return history.daily_balance(history.plausible_readings(log, units))
+
+
+def daily_tank_ledger(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Each tank's opening stock, deliveries, closing stock and fuel used, by day."""
+    return _daily_balance(Fleet(spark, tables_dir), as_of).select(*history.LEDGER_COLUMNS)
+
+
+def runout_forecast(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: AsOf = DEFAULT_AS_OF,
+    exemptions: Mapping[str, Sequence[str]] = MANIFOLD_EXEMPTIONS,
+) -> DataFrame:
+    """When each tank falls to its warning level at its average use, soonest first."""
+    fleet = Fleet(spark, tables_dir)
+    return history.runout_forecast(
+        _daily_balance(fleet, as_of), fleet.storage_units, fleet.sites, fleet.warning_thresholds, exemptions
+    )
+
+
+def site_outages(
+    spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF, max_age_minutes: int = STALE_AFTER_MINUTES
+) -> DataFrame:
+    """Every period in which at least one tank of a site had stopped reporting."""
+    log = Fleet(spark, tables_dir).inventory_log
+    return history.site_outages(history.tank_silences(log, ntz(as_of), max_age_minutes))
+
+
+def hourly_fleet_inventory(
+    spark: SparkSession, tables_dir: str, first_hour: AsOf = DEFAULT_FIRST_HOUR, last_hour: AsOf = DEFAULT_LAST_HOUR
+) -> DataFrame:
+    """Gallons of each product in the fleet's tanks at every full hour; manifolds would count twice."""
+    fleet = Fleet(spark, tables_dir)
+    tanks = reading_ops.filter_storage_types(fleet.storage_units, include=[TANK])
+    tanks = tanks.join(fleet.sites, "site_id", "left_semi")
+    readings = history.plausible_readings(fleet.inventory_log, tanks)
+    return history.hourly_inventory(readings, tanks, ntz(first_hour), ntz(last_hour))
+
+
 # ---------------------------------------------------------------- thresholds and status
 
 
+def threshold_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tanks without a warning level, and warning levels that fit no tank."""
+    fleet = Fleet(spark, tables_dir)
+    return threshold_ops.threshold_audit(fleet.storage_units, fleet.sites, fleet.warning_thresholds)
+
+
 def lookup_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projected tanks with their store-and-product warning level (0 when missing)."""
     fleet = Fleet(spark, tables_dir)

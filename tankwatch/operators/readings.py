@@ -90,14 +90,14 @@ def assign_buckets(log: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
 
 
 def newest_state(struct_fields: Sequence[str] = STATE_FIELDS) -> Column:
-    """The greatest reading state of a group, as a struct (a hash aggregate, no sort)."""
+    """The greatest reading state of a group, as a struct."""
     return F.max(F.struct(*[F.col(c) for c in struct_fields]))
 
 
 def bucket_latest_readings(log: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Each tank's newest reading in every bucket where it reported.
 
-    A partial-then-final hash aggregate on (bucket, tank), so map-side combining
+    A partial-then-final aggregate on (bucket, tank), so map-side combining
     collapses a chattering tank before the shuffle.
     """
     start = bucket_start("last_updated", minutes)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tankwatch.config import MANIFOLD_EXEMPTIONS
 from tankwatch.functions.labels import edit_field_id, tank_label
+from tankwatch.functions.names import normalize_name
+from tankwatch.operators.readings import filter_storage_types
 from tankwatch.operators.snapshot import ordered_list
 from tankwatch.schemas import TANK_KEY
 
@@ -87,6 +89,41 @@ def flag_low_tanks(tanks: DataFrame) -> DataFrame:
     )
 
 
+def threshold_audit(storage: DataFrame, sites: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Stores and products whose tanks lack a level ('missing'), and levels that fit no tank.
+
+    A level fits no tank when its store does not exist ('unknown store') or has no tank of that
+    product ('unused'). Members of a manifold need no level of their own.
+    """
+    stores = sites.select("site_id", F.col("name").alias("store_name"))
+    pairs = (
+        filter_storage_types(storage)
+        .join(stores, "site_id")
+        .groupBy("store_name", normalize_name("product_name").alias("product_name"))
+        .agg(F.count_if(F.col("manifold_id").isNull()).alias("units"))
+    )
+    levels = thresholds.select(
+        F.col("store_name").alias("_store"), F.col("product_name").alias("_product"), "warning_level"
+    )
+    same = (F.col("store_name") == F.col("_store")) & (F.col("product_name") == F.col("_product"))
+    known = stores.select(F.col("store_name").alias("_known")).distinct()
+    unmatched = (
+        pairs.join(levels, same, "full")
+        .where((F.col("_store").isNull() & (F.col("units") > 0)) | F.col("units").isNull())
+        .join(known, F.col("_store") == F.col("_known"), "left")
+    )
+    problem = (
+        F.when(F.col("_store").isNull(), "missing").when(F.col("_known").isNull(), "unknown store").otherwise("unused")
+    )
+    return unmatched.select(
+        F.coalesce("store_name", "_store").alias("store_name"),
+        F.coalesce("product_name", "_product").alias("product_name"),
+        problem.alias("problem"),
+        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+        "warning_level",
+    )
+
+
 # A valid edit is a run of ASCII digits, optionally surrounded by blanks.
 VALID_EDIT = r"^ *([0-9]+) *$"
 
@@ -101,7 +138,7 @@ def valid_edits(edits: DataFrame) -> DataFrame:
 
 
 def latest_edits(edits: DataFrame) -> DataFrame:
-    """The newest valid edit per tank key, by (edited_at, edit_id): a hash aggregate."""
+    """The newest valid edit per tank key, by (edited_at, edit_id)."""
     return valid_edits(edits).groupBy(*TANK_KEY).agg(
         F.max_by("new_level", F.struct("edited_at", "edit_id")).alias("new_level")
     )

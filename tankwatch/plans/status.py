@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tankwatch.config import BUCKET_MINUTES, MANIFOLD_EXEMPTIONS, STALE_AFTER_MINUTES
 from tankwatch.functions.meters import fill_ratio, max_capacity
 from tankwatch.functions.names import normalize_name
-from tankwatch.functions.times import bucket_start, clock_text, date_text
+from tankwatch.functions.times import bucket_start, clock_text, date_text, seconds_between
 from tankwatch.operators.ordering import natural_order
 from tankwatch.operators.readings import filter_storage_types, keyed, latest_readings
 from tankwatch.operators.snapshot import (
@@ -132,7 +132,7 @@ def silent_tanks(
         "store_name",
         "tank_name",
         "last_updated",
-        F.timestamp_diff("SECOND", t, as_of).cast("bigint").alias("silent_seconds"),
+        F.floor(seconds_between(t, as_of)).alias("silent_seconds"),
     )
 
 
