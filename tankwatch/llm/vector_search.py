@@ -3,7 +3,9 @@
 Vectors are grouped into lists around centroids fitted on a bounded sample. A vector near a
 boundary is put into several lists, so that a query finds it from either side. The centroids
 stay in memory, linked into a neighbour graph that a search walks greedily; of the lists it
-meets, a query reads those whose distance is within a ratio of the nearest one's.
+meets, a query reads those whose distance is within a ratio of the nearest one's. How many
+lists that may be, and the ratio, are widened until a sample of the queries finds enough of
+the neighbours that a comparison with every vector gives.
 
 Vectors of different lengths are given one more component that brings all of them to the
 same length: the nearest neighbour is then the one with the largest inner product. Copies
@@ -14,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +26,10 @@ from tankwatch.llm.frames import read, sample_rows, settle
 LIST_SIZE = 250
 MAX_SAMPLE = 40_000
 
+#: The share of true neighbours to be found, and the number of queries it is measured on.
+RECALL = 0.95
+TRIED_QUERIES = 100
+
 #: A list with more vectors than this is searched in slices, by several tasks.
 SLICE = 4000
 
@@ -42,16 +48,20 @@ class CentroidGraph:
         self.near = near
         self.entries = np.unique(np.linspace(0, n - 1, min(entries, n)).astype(int))
 
-    def search(self, vectors: np.ndarray, width: int, steps: int = 12) -> tuple[np.ndarray, np.ndarray]:
-        """The ``width`` nearest centroids met from each vector and their squared distances."""
+    def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``width`` nearest centroids met from each vector and their squared distances.
+
+        The links of as many centroids as are wanted get followed; if all are, none is missed.
+        """
         vectors = vectors.astype(np.float32)
         q, n = len(vectors), len(self.centroids)
         width = min(width, n)
         rows = np.arange(q)[:, None]
         gaps = np.full((q, n), np.inf, np.float32)  # of the centroids met so far
-        gaps[:, self.entries] = self.squares[self.entries] - 2 * vectors @ self.centroids[self.entries].T
+        entries = self.entries if width < n else np.arange(n)
+        gaps[:, entries] = self.squares[entries] - 2 * vectors @ self.centroids[entries].T
         opened = np.zeros((q, n), bool)
-        for _ in range(steps):
+        for _ in range(max(12, -(-width // 4)) if width < n else 0):
             # Open each search's nearest centroids whose links have not been followed.
             ahead = np.where(opened, np.inf, gaps)
             best = np.argpartition(ahead, min(4, n - 1), axis=1)[:, :4]
@@ -105,6 +115,31 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.filter(F.size("embedding") == (sizes.n if sizes else 0)).distinct()
 
 
+def true_neighbours(vectors: DataFrame, asked: np.ndarray, k: int) -> list[Row]:
+    """The ``k`` best rows (at, score, embedding) for each vector in ``asked``, itself left out.
+
+    Every vector is compared; each task passes on its own best ones only.
+    """
+    shared = vectors.sparkSession.sparkContext.broadcast(asked)
+
+    def run(batches):
+        wanted = shared.value
+        best = [pd.DataFrame({"at": [], "score": [], "embedding": []})] * len(wanted)
+        for batch in batches:
+            x = np.stack(batch["embedding"].to_numpy())
+            scores = x @ wanted.T
+            for at, vector in enumerate(wanted):
+                top = np.argsort(-scores[:, at])[: k + 1]
+                top = top[(x[top] != vector).any(axis=1)]
+                found = pd.DataFrame({"at": at, "score": scores[top, at], "embedding": list(x[top])})
+                best[at] = pd.concat([best[at], found]).nlargest(k, "score") if len(best[at]) else found
+        yield pd.concat(best)
+
+    found = vectors.select("embedding").mapInPandas(run, "at long, score double, embedding array<double>")
+    order = F.row_number().over(Window.partitionBy("at").orderBy(F.desc("score")))
+    return found.withColumn("rank", order).filter(F.col("rank") <= k).collect()
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 20, lists: int = 48, ratio: float = 1.6, copies: int = 4
 ) -> DataFrame:
@@ -112,8 +147,9 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``. Returns query_id, rank (from 1), vec_id and
     score, the exact inner product in double precision; ties go to the smaller id and a query
-    never finds its own id. ``lists`` is the most lists that a query reads, ``ratio`` how much
-    farther than the nearest they may be, ``copies`` the most lists a vector is put into.
+    never finds its own id. ``lists`` is the most lists that a query reads and ``ratio`` how much
+    farther than the nearest they may be; both grow until ``RECALL`` is reached on a sample of
+    the queries. ``copies`` is the most lists a vector is put into.
     Queries and vectors that can't be compared take no part.
     """
     spark = vectors.sparkSession
@@ -136,7 +172,19 @@ def nearest_neighbours(
 
     sample = level(r.embedding for r in sample_rows(distinct, "key", MAX_SAMPLE).select("embedding").collect())
     count = max(1, min(size.n // LIST_SIZE, len(sample) // 8))
-    graph = spark.sparkContext.broadcast(vars(CentroidGraph(balanced_centroids(sample, count))))
+    centroids = CentroidGraph(balanced_centroids(sample, count))
+    graph = spark.sparkContext.broadcast(vars(centroids))
+
+    def near_lists(held: CentroidGraph, embeddings, width: int, reach: float, query: bool):
+        """The lists met from each vector, and which of them are near enough."""
+        x = level(embeddings)
+        if query:  # a query's own length doesn't change its order of neighbours
+            x[:, -1] = 0
+            x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
+        found, gaps = held.search(x, width)
+        near = gaps <= reach**2 * np.maximum(gaps[:, :1], 1e-12)
+        near[:, : 1 + 7 * query] = True
+        return found, near
 
     def assign(width: int, reach: float, query: bool):
         def run(batches):
@@ -145,13 +193,7 @@ def nearest_neighbours(
             for whole in batches:
                 for at in range(0, len(whole), 1000):
                     part = whole.iloc[at : at + 1000]
-                    x = level(part["embedding"])
-                    if query:  # a query's own length doesn't change its order of neighbours
-                        x[:, -1] = 0
-                        x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
-                    found, gaps = held.search(x, width)
-                    near = gaps <= reach**2 * gaps[:, :1] + 1e-12
-                    near[:, : 1 + 7 * query] = True
+                    found, near = near_lists(held, part["embedding"], width, reach, query)
                     row, column = np.nonzero(near)
                     yield part.iloc[row].assign(list=found[row, column])
 
@@ -163,6 +205,22 @@ def nearest_neighbours(
 
     asked = usable_vectors(queries).groupBy("embedding").agg(F.min("vec_id").alias("query"))
     asked = settle(asked)
+    tried = np.array([r.embedding for r in sample_rows(asked, "query", TRIED_QUERIES).collect()])
+    true = true_neighbours(distinct, tried, k) if len(tried) and count > 8 else []
+    if true:
+        found, near = near_lists(centroids, [r.embedding for r in true], copies, 1.15, False)
+        holding = [set(f[n]) for f, n in zip(found, near, strict=True)]
+
+        def recall() -> float:
+            found, near = near_lists(centroids, tried, lists, ratio, True)
+            read = [set(f[n]) for f, n in zip(found, near, strict=True)]
+            return np.mean([not held.isdisjoint(read[r.at]) for held, r in zip(holding, true, strict=True)])
+
+        while recall() < RECALL:
+            if lists >= count:
+                ratio = float("inf")
+                break
+            lists, ratio = min(count, lists * 5 // 4 + 1), ratio * 1.1
     probes = asked.mapInPandas(assign(lists, ratio, True), with_list(asked))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
     probes = probes.join(slices, "list").withColumn("slice", every).drop("slices")

@@ -223,3 +223,15 @@ def test_nearest_neighbours_equal_brute_force(spark):
         order = sorted((-round(s, 9), i) for i, s in enumerate(scores[row.query_id]) if i != row.query_id)
         assert order[row["rank"] - 1][1] == row.vec_id and math.isclose(row.score, scores[row.query_id][row.vec_id])
     assert vector_search.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_most_neighbours_are_found_among_hundreds_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_SIZE", 25)  # 800 lists
+    vectors = np.random.default_rng(5).normal(size=(20_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_neighbours(table, table.where("vec_id % 100 = 0")).collect()
+    scores = vectors[::100] @ vectors.T
+    scores[np.arange(200), np.arange(0, 20_000, 100)] = -2
+    true = {(100 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:20]}
+    assert len(true & {(r.query_id, r.vec_id) for r in found}) > 0.9 * len(true)
