@@ -1,12 +1,12 @@
-"""Prediction by partial matching over the bytes of words.
+"""Prediction by partial matching over the bytes of running text.
 
 For every context of up to ``ORDER`` bytes it is known how often each byte followed it. A
 byte is predicted from the longest context that knows it. Each longer context that does not
 costs an escape, estimated as half a count for each different byte (method D), and the
 bytes it does know are excluded further down, as they would have been predicted there.
 
-A word is spelled with a closing blank, and contexts do not reach back beyond its start,
-so a text's code length is the sum over its words.
+Contexts reach across blanks into the words before, so the order of words counts. Only the
+start of a text cuts them short.
 
 The trie is a table, not an object: each level holds one row per context and byte, and is
 computed from the next shorter level by a join. It may grow with the corpus without limit.
@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tankwatch.llm.frames import settle
 
@@ -28,69 +27,62 @@ ORDER = 5  # longest context in bytes
 
 END = b"\n"  # the end of a text, a word of its own
 
-BLOCK_BITS = 16  # up to 65,536 words are scored together
+_AT_ONCE = 1 << 22  # bytes of text whose grams are counted together
 
 _LEVEL = ("n", "total", "kinds", "after")  # what a level tells the next longer one
 
 
-def grams_of(words: list[bytes], order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
-    """Each predicted byte with its context, packed into a number, and the words' lengths."""
-    blank = b" " * order
-    spelled = [w if w == END else w + b" " for w in words]
-    lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
-    text = np.frombuffer(blank + blank.join(spelled), np.uint8).astype(np.int64)
-    packed = np.zeros(max(0, len(text) - order), np.int64)
+def grams_of(words: list[bytes], order: int = ORDER) -> np.ndarray:
+    """Each byte of a text, given as its words, with the context before it, packed into a number."""
+    text = np.frombuffer(b" " * order + b" ".join(words), np.uint8).astype(np.int64)
+    packed = np.zeros(len(text) - order, np.int64)
     for back in range(order, -1, -1):
-        packed = (packed << 8) | text[order - back : len(text) - back]
-    begins = np.cumsum(lengths + order) - lengths - order
-    inside = np.arange(lengths.sum()) + np.repeat(begins - (np.cumsum(lengths) - lengths), lengths)
-    return packed[inside], lengths
+        packed <<= 8
+        packed |= text[order - back : len(text) - back]
+    return packed
 
 
-def pieces(words: list[bytes], at_once: int = 1 << 20) -> Iterator[slice]:
-    """Runs of words of about ``at_once`` bytes, so that long ones take no more memory."""
-    start, size = 0, 0
-    for at, word in enumerate(words):
-        size += len(word)
-        if size >= at_once or at + 1 == len(words):
-            yield slice(start, at + 1)
-            start, size = at + 1, 0
+def summed(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order and how often each occurs."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.diff(np.append(first, len(keys)))
 
 
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, where = np.unique(keys, return_inverse=True)
-    return found, np.bincount(where, counts, len(found)).astype(np.int64)
+def count_grams(documents: DataFrame, words_of) -> DataFrame:
+    """Every ``gram`` of the texts, how often it is ``used``, and ``n`` times in rows that teach.
 
+    ``words_of`` splits a text into words. Each task adds up its counts before they are shuffled.
+    """
 
-def spell(words: DataFrame) -> DataFrame:
-    """The grams that occur in each ``block`` of words, and how often in training: ``n``.
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[bool, list[np.ndarray]] = {True: [], False: []}
+        held, size = pa.table({"gram": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "used": pa.array([], pa.int64())}), 0
 
-    A gram may come up in several rows of a block; their counts add up.
-    """
+        def add_up() -> pa.Table:
+            parts = [held]
+            for teaches, grams in waiting.items():
+                if grams:
+                    keys, used = summed(np.concatenate(grams))
+                    parts.append(pa.table({"gram": keys, "n": used * teaches, "used": used}))
+                    grams.clear()
+            sums = pa.concat_tables(parts).group_by("gram").aggregate([("n", "sum"), ("used", "sum")])
+            return sums.select(["gram", "n_sum", "used_sum"]).rename_columns(["gram", "n", "used"])
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, held = None, (np.empty(0, np.int64), np.empty(0, np.int64))
         for batch in batches:
-            blocks, counts, spelled = (batch.column(c) for c in ("block", "n", "word"))
-            blocks, counts, spelled = blocks.to_numpy(), counts.to_numpy(), spelled.to_pylist()
-            for current in np.unique(blocks):
-                if current != block:
-                    yield from packed(block, *held)
-                    block, held = current, (held[0][:0], held[1][:0])
-                mine = np.flatnonzero(blocks == current)
-                chosen = [spelled[i] for i in mine]
-                for part in pieces(chosen):
-                    grams, lengths = grams_of(chosen[part])
-                    n = np.repeat(counts[mine[part]], lengths)
-                    held = summed(np.concatenate([held[0], grams]), np.concatenate([held[1], n]))
-        yield from packed(block, *held)
-
-    def packed(block: int | None, grams: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-        if len(grams):
-            columns = [np.full(len(grams), block, np.int64), grams, n]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "gram", "n"])
-
-    return words.select("block", "n", "word").mapInArrow(run, "block long, gram long, n long")
+            for text, teaches in zip(batch.column("text").to_pylist(), batch.column("teaches").to_pylist(), strict=True):
+                grams = grams_of(words_of(text))
+                waiting[bool(teaches)].append(grams)
+                size += len(grams)
+                if size >= _AT_ONCE:
+                    held, size = add_up(), 0
+                    if len(held) > 4_000_000:
+                        yield from held.to_batches()
+                        held = held.slice(0, 0)
+        yield from add_up().combine_chunks().to_batches()
+
+    parts = documents.select("text", "teaches").mapInArrow(count, "gram long, n long, used long")
+    return parts.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("used").alias("used"))
 
 
 def last_bytes(count: int) -> Column:
@@ -134,25 +126,7 @@ def score_grams(grams: DataFrame) -> DataFrame:
     return level.select("gram", log_share(*map(F.col, _LEVEL), nothing, nothing).alias("share"))
 
 
-def score_words(words: DataFrame) -> DataFrame:
-    """Add ``score``, the log10 probability of each ``word``, to a table with a unique ``id``.
-
-    ``n`` is how often a word occurs in training; words with zero are scored but teach nothing.
-    Words are scored in blocks of neighbouring ids, each joined by the grams that it needs.
-    """
-    words = words.withColumn("block", F.shiftright("id", BLOCK_BITS))
-    spelled = spell(words)
-    grams = settle(spelled.groupBy("gram").agg(F.sum("n").alias("n")))
-    shares = spelled.select("block", "gram").join(score_grams(grams), "gram")
-
-    def add_up(block: pa.Table, known: pa.Table) -> pa.Table:
-        grams, first = np.unique(known["gram"].to_numpy(), return_index=True)
-        share = known["share"].to_numpy()[first]
-        spelled, scores = block["word"].to_pylist(), [np.empty(0)]
-        for part in pieces(spelled):
-            wanted, lengths = grams_of(spelled[part])
-            scores.append(np.add.reduceat(share[np.searchsorted(grams, wanted)], np.cumsum(lengths) - lengths))
-        return block.append_column("score", pa.array(np.concatenate(scores)))
-
-    schema = T.StructType([*words.schema, T.StructField("score", T.DoubleType())])
-    return words.groupBy("block").cogroup(shares.groupBy("block")).applyInArrow(add_up, schema).drop("block")
+def gram_table(documents: DataFrame, words_of) -> DataFrame:
+    """Every ``gram`` of the texts, how often it is ``used``, and its ``share``: its log10 probability."""
+    grams = settle(count_grams(documents, words_of))
+    return grams.select("gram", "used").join(score_grams(grams), "gram")

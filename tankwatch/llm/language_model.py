@@ -1,9 +1,10 @@
 """Scores documents with a byte-level language model learned from the corpus.
 
-Both the model and the word-frequency baseline beside it give a text the sum of its words'
-scores, so each word is counted and scored once over the whole corpus, in a table that grows
-with it. The most frequent words, up to a fixed number, travel to every task with their
-scores. The others are few per document; they are looked up by a join with that table.
+The model gives a text the sum of its bytes' scores, each predicted from the bytes before it;
+the word-frequency baseline beside it gives the sum of its words' scores. So each word, and
+each byte with its context (a gram), is counted and scored once over the whole corpus, in
+tables that grow with it. The most frequent ones, up to a fixed number, travel to every task
+with their scores. The others are few per document; they are looked up by a join.
 
 Words are the runs between ASCII white space, A-Z lower-cased; each text ends with an end
 token, which counts as one.
@@ -21,11 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tankwatch.llm.byte_trie import END, score_words
+from tankwatch.llm.byte_trie import END, gram_table, grams_of
 from tankwatch.llm.frames import add_columns, fold, read, settle
 
-#: Words sent to every task.
+#: Words and grams sent to every task.
 MAX_FREQUENT = 150_000
+MAX_FREQUENT_GRAMS = 1_000_000
 
 _FIELDS = [
     T.StructField("n_tokens", T.LongType()),
@@ -33,6 +35,7 @@ _FIELDS = [
     T.StructField("base_score", T.DoubleType()),
     T.StructField("score", T.DoubleType()),
     T.StructField("rare", T.ArrayType(T.BinaryType())),
+    T.StructField("rare_grams", T.ArrayType(T.LongType())),
 ]
 
 
@@ -43,7 +46,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def word_table(documents: DataFrame) -> DataFrame:
-    """Every word once: its ``id``, how often it is ``used``, and ``n`` times in rows that teach."""
+    """Every word once: how often it is ``used``, and ``n`` times in rows that teach."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taught: Counter[bytes] = Counter()
@@ -66,12 +69,11 @@ def word_table(documents: DataFrame) -> DataFrame:
         yield flush()
 
     parts = documents.select("text", "teaches").mapInArrow(count, "word binary, n long, used long")
-    words = parts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("used").alias("used"))
-    return words.withColumn("id", F.monotonically_increasing_id())
+    return parts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("used").alias("used"))
 
 
 def frequent_words(words: DataFrame, limit: int = MAX_FREQUENT) -> DataFrame:
-    """The words used more than others, as many as ``limit`` allows without splitting ties."""
+    """The words, or grams, used more than others: as many as ``limit`` allows without splitting ties."""
     sizes = words.groupBy("used").agg(F.count("*").alias("words")).toArrow().sort_by([("used", "descending")])
     within = sizes["used"].to_numpy()[np.cumsum(sizes["words"].to_numpy()) <= limit]
     return words.filter(F.col("used") >= (int(within[-1]) if len(within) else 2**62))
@@ -86,22 +88,28 @@ def score_texts(documents: DataFrame, teaches: Column) -> DataFrame:
     equally likely. A NULL ``teaches`` does not hold. The text is not passed on; input columns
     named like new ones are replaced.
     """
-    counted = settle(word_table(documents.select("text", teaches.alias("teaches"))))
+    lessons = documents.select("text", teaches.alias("teaches"))
+    counted = settle(word_table(lessons))
     size = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("words")).first()
     scale = float(np.log10(size.tokens + 0.5 * (size.words + 1)))
     base = F.log10(F.col("n") + 0.5) - F.lit(scale)
-    words = settle(score_words(counted).select("word", "used", (F.col("n") > 0).alias("known"), base.alias("base"), "score"))
+    words = counted.select("word", "used", (F.col("n") > 0).alias("known"), base.alias("base"))
     frequent = frequent_words(words).toArrow()
+    grams = settle(gram_table(lessons, words_of))
+    frequent_grams = frequent_words(grams, MAX_FREQUENT_GRAMS).select("gram", "share").toArrow().sort_by("gram")
     shared = documents.sparkSession.sparkContext.broadcast(
         {
             "index": {word: i for i, word in enumerate(frequent["word"].to_pylist())},
-            **{c: frequent[c].to_numpy() for c in ("known", "base", "score")},
+            **{c: frequent[c].to_numpy() for c in ("known", "base")},
+            **{c: frequent_grams[c].to_numpy() for c in ("gram", "share")},
         }
     )
 
     def start():
         held = shared.value
-        index, known, base, score = held["index"].get, held["known"], held["base"], held["score"]
+        index, known, base = held["index"].get, held["known"], held["base"]
+        # One more entry, which no gram equals, for those beyond the last.
+        grams, share = np.append(held["gram"], -1), np.append(held["share"], 0.0)
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
             rows = []
@@ -109,8 +117,12 @@ def score_texts(documents: DataFrame, teaches: Column) -> DataFrame:
                 found = words_of(text)
                 at = np.fromiter(map(index, found, repeat(-1)), np.int64, len(found))
                 met, rare = at[at >= 0], [found[i] for i in np.flatnonzero(at < 0)]
-                rows.append((len(found), int(known[met].sum()), base[met].sum(), score[met].sum(), rare))
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
+                wanted = np.sort(grams_of(found))  # neighbours are looked up faster
+                place = np.searchsorted(grams[:-1], wanted)
+                there = grams[place] == wanted
+                score = share[place[there]].sum()
+                rows.append((len(found), int(known[met].sum()), base[met].sum(), score, rare, wanted[~there]))
+            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
             return [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
 
         return compute
@@ -119,14 +131,14 @@ def score_texts(documents: DataFrame, teaches: Column) -> DataFrame:
     scored = add_columns(documents, start, _FIELDS, kept)
     scored = settle(scored.withColumn("_row", F.monotonically_increasing_id()))
     rare = scored.select("_row", F.explode("rare").alias("word")).join(words, "word").groupBy("_row")
-    rare = rare.agg(
-        F.count_if("known").alias("_known"), F.sum("base").alias("_base"), F.sum("score").alias("_score")
-    )
+    rare = rare.agg(F.count_if("known").alias("_known"), F.sum("base").alias("_base"))
+    rare_grams = scored.select("_row", F.explode("rare_grams").alias("gram")).join(grams, "gram").groupBy("_row")
+    rare_grams = rare_grams.agg(F.sum("share").alias("_score"))
     added = {"n_known": "_known", "base_score": "_base", "score": "_score"}
-    whole = scored.join(rare, "_row", "left").withColumns(
+    whole = scored.drop("rare", "rare_grams").join(rare, "_row", "left").join(rare_grams, "_row", "left").withColumns(
         {name: F.col(name) + F.coalesce(part, F.lit(0)) for name, part in added.items()}
     )
-    return whole.withColumn("train_tokens", F.lit(int(size.tokens)).cast("long")).drop("_row", "rare", *added.values())
+    return whole.withColumn("train_tokens", F.lit(int(size.tokens)).cast("long")).drop("_row", *added.values())
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -149,21 +149,22 @@ def test_rare_words_score_as_frequent_ones_do(documents, monkeypatch):
 
     whole = scores()
     monkeypatch.setattr(language_model.frequent_words, "__defaults__", (2,))
+    monkeypatch.setattr(language_model, "MAX_FREQUENT_GRAMS", 2)
     assert scores() == whole
 
 
 def test_byte_model_equals_a_plain_search_of_contexts(spark):
-    taught = {b"banana": 3, b"bandana": 1, b"band": 2, b"\n": 4, "é".encode(): 1}
+    taught = {"banana": 3, "a bandana band": 1, "band  a banana": 2, "": 4, "é": 1}
     followed = {}  # context -> how often each byte came next
-    for word, n in taught.items():
-        for gram in byte_trie.grams_of([word])[0].tolist():
+    for text, n in taught.items():
+        for gram in byte_trie.grams_of(language_model.words_of(text)).tolist():
             spelled = gram.to_bytes(byte_trie.ORDER + 1, "big")
             for k in range(byte_trie.ORDER + 1):
                 followed.setdefault(spelled[byte_trie.ORDER - k : -1], Counter())[spelled[-1]] += n
 
-    def plain(word):
+    def plain(text):
         total = 0.0
-        for gram in byte_trie.grams_of([word])[0].tolist():
+        for gram in byte_trie.grams_of(language_model.words_of(text)).tolist():
             *context, byte = gram.to_bytes(byte_trie.ORDER + 1, "big")
             excluded = set()
             for k in range(byte_trie.ORDER, -1, -1):
@@ -179,10 +180,18 @@ def test_byte_model_equals_a_plain_search_of_contexts(spark):
                 total -= math.log10(256 - len(excluded))
         return total
 
-    words = [*taught, b"ban", b"xyz", b"nab", b"a" * 3000, b"\xff"]
-    rows = [(i, w, taught.get(w, 0)) for i, w in enumerate(words)]
-    found = byte_trie.score_words(spark.createDataFrame(rows, "id long, word binary, n long")).collect()
-    assert {bytes(r.word): round(r.score, 6) for r in found} == {w: round(plain(w), 6) for w in words}
+    texts = [*taught, "ban", "xyz", "nab band", "a" * 3000, "ÿ"]
+    rows = [(text, n > 0) for text in texts for n in [taught.get(text, 0)] for _ in range(max(n, 1))]
+    found = language_model.score_texts(spark.createDataFrame(rows, "text string, teaches boolean").withColumn(
+        "id", F.col("text")), F.col("teaches")).collect()
+    assert {r.id: round(r.score, 6) for r in found} == {text: round(plain(text), 6) for text in texts}
+
+
+def test_the_order_of_words_changes_a_score(spark):
+    rows = [(0, " ".join(WORDS)), (1, " ".join(WORDS[::-1]))]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score_texts(texts, F.col("doc_id") == 0).collect()}
+    assert found[0].score > found[1].score + 1 and math.isclose(found[0].base_score, found[1].base_score)
 
 
 def test_languages_and_toxicity_on_held_out_texts(spark):
