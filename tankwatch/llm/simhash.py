@@ -153,10 +153,19 @@ def near_duplicate_groups(
 def keep_one_of_each_group(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The documents whose doc_id is the smallest of their near-duplicate group."""
-    groups = near_duplicate_groups(documents, shingle_words, distance)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """The documents whose doc_id is the smallest of their near-duplicate group.
+
+    Documents without an id are told apart by their texts, and stay only where no document of
+    their group has an id.
+    """
+    key = F.col("doc_id")
+    if not documents.filter(key.isNull()).isEmpty():
+        digest = F.when(key.isNull(), F.sha2(F.coalesce("text", F.lit("")), 256))
+        key = F.struct(key.isNull().alias("missing"), key.alias("id"), digest.alias("digest"))
+    keyed = documents.withColumn("_key", key)
+    groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words, distance)
+    kept = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*documents.columns)
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

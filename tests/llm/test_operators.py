@@ -108,6 +108,13 @@ def test_near_duplicate_groups_of_odd_rows(documents, nothing):
     assert simhash.near_duplicate_groups(nothing).count() == 0
 
 
+def test_unrelated_documents_without_an_id_all_stay(spark):
+    texts = [" ".join(WORDS), " ".join(WORDS[::-1]), "a third text", "a third text", "has an id"]
+    rows = [(None, t) for t in texts] + [(7, "has an id"), (8, "also has one")]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, t) for t in texts[:3]] + rows[-2:])
+
+
 def test_benchmark_items_are_found_inside_long_texts(spark, documents, nothing):
     item, other = " ".join(WORDS), "none of these words stand together in any text at all here"
     items = spark.createDataFrame([(1, item.upper()), (2, other), (3, "too short"), (4, None)], "item_id long, text string")
