@@ -1,11 +1,12 @@
 """Toxicity of texts by a weighted finite-state grammar of hostile clauses.
 
 Words map to symbols: insults with a weight, harm done to someone, targets ("you"),
-negations, and verbs of reported speech. Four small transducers read a clause's symbols.
-Each passes weights on and scales them by what it has seen: a target makes an insult
-worse, a negation or a report milder, and harm counts only beside a target. They are
-composed into one table of transitions, so a clause is scored in a single run, and words
-that have no symbol are skipped.
+negations, and verbs of reported speech. Three small transducers read a clause's symbols.
+Each passes weights on and scales them by what it has seen: a negation or a report makes
+them milder. What a clause has gathered is held until its end, and released by whether a
+target stood anywhere in it: that makes an insult worse, and harm counts only then. The
+transducers are composed into one table of transitions, so a clause is scored in a single
+run, and words that have no symbol are skipped.
 
 The insults are learned from labelled texts: words, and beginnings of longer words, that
 occur in toxic texts far more than in others. A logistic model on how many and how dense a
@@ -33,7 +34,7 @@ INSULT, HARM, TARGET, NEGATION, REPORT, CLAUSE_END = "insult", "harm", "target",
 #: Closed word classes in English, French, German and Spanish.
 CLASSES = {
     HARM: "kill hurt beat burn shoot stab tuer frapper brûler töten schlagen verbrennen matar golpear quemar",
-    TARGET: "you your yours yourself tu toi vous votre du dich dir dein ihr euch tú ti usted ustedes vosotros",
+    TARGET: "you your yours yourself tu te toi vous votre du dich dir dein ihr euch tú ti usted ustedes vosotros os",
     NEGATION: "not never no isn't aren't don't pas jamais nicht kein keine niemals nunca jamás",
     REPORT: "said says wrote quoted reported dit écrit rapporté sagte schrieb berichtete dijo escribió informó",
 }
@@ -41,12 +42,14 @@ CLASSES = {
 # Arcs (state, symbol) -> (next state, factor); what is missing stays put with factor 1.
 # The factor scales the weight of the symbol read.
 TRANSDUCERS = [
-    {("alone", TARGET): ("aimed", 1.0), ("aimed", INSULT): ("aimed", 1.5)},
-    {("alone", HARM): ("alone", 0.0), ("alone", TARGET): ("aimed", 1.0)},
+    {("alone", TARGET): ("aimed", 1.0)},
     {("plain", NEGATION): ("denied", 1.0), ("denied", INSULT): ("denied", 0.4), ("denied", HARM): ("denied", 0.2)},
     {("direct", REPORT): ("quoted", 1.0), ("quoted", INSULT): ("quoted", 0.6), ("quoted", HARM): ("quoted", 0.3)},
 ]
 
+#: What a clause's insults and harm count for at its end, by the first transducer's state.
+RELEASED = {"alone": {INSULT: 0.5, HARM: 0.0}, "aimed": {INSULT: 1.5, HARM: 1.0}}
+
 _WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*|[.!?;:]")
 _SHORTEST_STEM = 4
 _PIECES = 400_000
@@ -103,14 +106,15 @@ class ClauseScorer(dict):
         symbols = list(chain.from_iterable(filter(None, map(self.__getitem__, pieces))))
         total = 0.0
         if any(s in (INSULT, HARM) for s, _ in symbols):
-            state, arcs = self.start, self.arcs
-            for symbol, weight in symbols:
+            state, arcs, held = self.start, self.arcs, {INSULT: 0.0, HARM: 0.0}
+            for symbol, weight in [*symbols, (CLAUSE_END, 0.0)]:
                 if symbol == CLAUSE_END:
-                    state = self.start
+                    total += sum(RELEASED[state[0]][s] * w for s, w in held.items())
+                    state, held = self.start, {INSULT: 0.0, HARM: 0.0}
                     continue
                 state, factor = arcs[state, symbol]
-                if symbol in (INSULT, HARM):
-                    total += factor * weight
+                if symbol in held:
+                    held[symbol] += factor * weight
         return 1.0, math.log1p(total), math.log1p(100 * total / (len(pieces) + 20))
 
 

@@ -225,6 +225,15 @@ def test_context_changes_the_weight_of_an_insult():
     assert weight["you fool"] > weight["a fool"] > weight["he said a fool"] > weight["not a fool"] > weight["a fox"] == 0
 
 
+def test_threats_and_insults_count_by_their_whole_clause():
+    scorer = toxicity.ClauseScorer({"fool": 1.0}, {})  # made-up phrases
+    weight = lambda text: scorer.features(text)[1]
+    for threat in ("I will kill you", "they will hurt you", "je vais te tuer", "te voy a matar"):
+        assert weight(threat) > 0
+    assert weight("they kill time. you wait") == 0
+    assert weight("what a fool you are") == weight("you fool") > weight("fool")
+
+
 def test_nearest_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 8)) * rng.uniform(0.5, 2, (400, 1))
