@@ -47,19 +47,34 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-#: Further spans: a text that lacks the first pattern's hint is not searched.
+# An address from its "at" on. A full stop before a blank ends a sentence, unless a short label follows.
+_AT_DOMAIN = (
+    r"(?:[\[(]at[\])]|@|\bat\b) ?[\w-]{1,63}"
+    r"(?:(?: ?(?:[\[(]dot[\])]|\bdot\b) ?| ?\.(?: (?=[a-z]{2,4}\b))?)[A-Za-z0-9-]{2,63})+"
+)
+
+#: Further spans: a text without the first pattern, which is part of every match, is not searched.
 _GENERATORS = [
-    ("email", re.compile(r"[\[(](?:at|dot)[\])]| dot "), re.compile(
-        r"[\w.+-]{1,64} ?(?:[\[(]at[\])]|@|\bat\b) ?[\w-]{1,63}(?: ?(?:[\[(]dot[\])]|\bdot\b|\.) ?[A-Za-z0-9-]{2,63})+")),
-    ("ip", re.compile(r"\[\.\]"), re.compile(r"(?<![0-9])[0-9]{1,3}(?:\[?\.\]?[0-9]{1,3}){3}(?![0-9])")),
+    ("email", re.compile(_AT_DOMAIN), re.compile(r"[\w.+-]{1,64} ?" + _AT_DOMAIN)),
+    ("ip", re.compile(r"[0-9]\[?\.\]?[0-9]"), re.compile(r"(?<![0-9])[0-9]{1,3}(?:\[?\.\]?[0-9]{1,3}){3}(?![0-9])")),
     ("card", re.compile(r"[0-9]{4}[./_]"), re.compile(r"(?<![0-9])[0-9]{4}(?:[./_][0-9]{4}){3}(?![0-9])")),
-    ("phone", re.compile(r"[0-9]{2}[) .-]"), re.compile(
-        r"(?<![0-9+.(-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9.-])")),
+    ("phone", re.compile(r"[0-9]{2}[) ./-]"), re.compile(
+        r"(?<![0-9+.(/-])(?:(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}"
+        r"|0[1-9](?:[ .-][0-9]{2}){4}"  # French
+        r"|(?:\(0[0-9]{1,4}\) ?|0[0-9]{1,4}(?: ?[/-] ?| ))[0-9]{3,8}(?: [0-9]{2,4}){0,2}"  # German
+        r"|[6-9][0-9]{2}(?:[ .-][0-9]{2}){3}|9[0-9](?:[ .-][0-9]{3})(?:[ .-][0-9]{2}){2}"  # Spanish
+        r")(?![0-9-]|\.[0-9])")),
 ]
 
 _CUES = re.compile(r"mail|contact|write|phone|tel|call|fax|mobile|card|visa|pay|\bip\b|host|server|address", re.I)
 
 
+# Prose around the word "at", which teaches what is no address; and signs of one that evades patterns.
+_PROSE_AT = re.compile(r"\b\w{1,64} at \w+\b(?! ?\.\w| dot )")
+_EVASION = re.compile(r"[\[( ](?:dot\b|at[\])])|@ | @")
+_LOCAL_FORM = re.compile(r"\w*[0-9._+-]")
+
+
 def luhn_valid(digits: str) -> bool:
     values = [int(d) for d in reversed(digits)]
     return sum(values[::2] + [d * 2 - 9 * (d > 4) for d in values[1::2]]) % 10 == 0
@@ -93,16 +108,25 @@ def strict_matches(text: str) -> list[tuple[str, int, int, bool]]:
     return found
 
 
+def examples(text: str) -> list[tuple[str, int, int, bool]]:
+    """What the trees learn from: the strict patterns' matches, and prose that is no address."""
+    return strict_matches(text) + [("email", *m.span(), False) for m in _PROSE_AT.finditer(text)]
+
+
 def features(text: str, kind: str, start: int, end: int) -> list[float]:
-    """Format and context of a span, without the plus of phone numbers."""
+    """Format and context of a span, without the plus of phone numbers.
+
+    Phone numbers without a plus count two more digits, for the country, in place of a zero.
+    """
     span = text[start:end].lstrip("+")
     digits = digits_of(span)
+    national = kind == "phone" and text[start] != "+"
     groups = re.findall(r"[0-9]+", span)
     before = text[max(0, start - 30) : start]
     return [
         KINDS.index(kind),
-        len(digits),
-        len(span),
+        len(digits) + (2 - digits.startswith("0")) * national,
+        len(span) if kind != "email" else 0,
         len(groups),
         max(map(len, groups), default=0),
         max((int(g[-9:]) for g in groups), default=0) if kind == "ip" else 0,
@@ -110,6 +134,7 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
         float(luhn_valid(digits)) if kind == "card" else 0,
         float(bool(_CUES.search(before))),
         float(before[-1:].isalnum()),
+        float(kind == "email" and bool(_LOCAL_FORM.match(span) or _EVASION.search(span))),
     ]
 
 
@@ -159,7 +184,7 @@ def fit_span_model(documents: DataFrame, max_documents: int = 4000, precision: f
     def start():
         def collect(batch: pa.RecordBatch) -> list[pa.Array]:
             rows = [
-                [[float(valid), *features(text, kind, s, e)] for kind, s, e, valid in strict_matches(text or "")]
+                [[float(valid), *features(text, kind, s, e)] for kind, s, e, valid in examples(text or "")]
                 for text in batch.column("text").to_pylist()
             ]
             return [pa.array(rows, pa.list_(pa.list_(pa.float64())))]

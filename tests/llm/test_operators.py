@@ -137,6 +137,17 @@ def test_personal_data_spans_and_redaction(documents, nothing):
     assert personal_data.find_personal_data(nothing, model).count() == 0
 
 
+def test_further_addresses_and_national_numbers_are_found(spark):
+    # Made-up contact data.
+    lessons = [f"Ask ann.lee{i}@site{i}.org or call +33 1 42 68 {i:02} 10 not +12 34, we met at noon" for i in range(10, 70)]
+    model = personal_data.fit_span_model(spark.createDataFrame(list(enumerate(lessons)), "doc_id long, text string"))
+    for span in ("jane.doe @ example.com", "jane.doe at example.com", "jane (at) example (dot) com",
+                 "01 42 68 53 00", "030 1234567", "612 34 56 78"):
+        text = f"Reach us: {span}. Then wait"
+        assert [text[s:e] for _, s, e, _ in model.find(text)] == [span]
+    assert model.find("We met at noon. Then we looked at example.com") == []
+
+
 def test_word_scores_equal_their_formula(documents, nothing):
     found = language_model.score_texts(documents, F.lit(True)).collect()
     counts = Counter(w for r in documents.collect() for w in language_model.words_of(r.text))
