@@ -6,8 +6,10 @@ symbol. Each merge ``u v -> uv``, taken in order, adds a gadget: the state behin
 ``u`` loses its arc ``v``, and every state that could read ``u`` then ``v`` gains an
 arc ``uv`` to a fork of the state behind ``v``. A fork keeps only its own lost arcs
 and refers to its parent for the rest, so the automaton stays as small as the merge
-list. A word is encoded by the one path that spells it; its arc labels are the tokens,
-and decoding emits the labels of the given ids.
+list. Arcs are therefore not laid out in a table but worked out when first needed. A word
+is encoded by the one path that spells it, found by trying longer tokens first and going
+back from dead ends; its arc labels are the tokens, and decoding emits the labels of the
+given ids.
 
 Words are split and normalised by the tokenizer file's own rules, once per distinct
 piece of text between blanks.
