@@ -5,13 +5,15 @@ High-recall generators then propose further spans, which may overlap: phone numb
 a plus, cards with unusual separators, addresses written to evade patterns. Boosted trees
 score these by format and context. They are trained on the strict patterns' own matches,
 those that pass the checks against those that fail, with the telling plus left out. A
-threshold per kind, calibrated for precision on matches kept out of training, selects the
-spans that are added.
+threshold per kind, calibrated for precision on the matches in all texts, selects the spans
+that are added.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tankwatch.llm.frames import add_columns, read, sample_rows
+from tankwatch.llm.frames import add_columns, read, settle
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -171,34 +173,45 @@ class SpanModel:
         return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def fit_span_model(documents: DataFrame, max_documents: int = 4000, precision: float = 0.98) -> SpanModel:
-    """Train on the strict patterns' matches in about ``max_documents`` texts.
+def fit_span_model(documents: DataFrame, max_examples: int = 2000, precision: float = 0.98) -> SpanModel:
+    """Train on the examples in all texts: at most ``max_examples`` different ones of a kind and verdict.
 
-    Every third match only calibrates the thresholds. A kind whose valid and failing matches
-    can't be told apart with the given precision, or that has no valid match there, gets no
-    added spans.
+    The thresholds are calibrated on the counts of all examples. A kind whose valid and failing
+    ones can't be told apart with the given precision, or that has no valid one, gets no added
+    spans.
     """
-    sample = sample_rows(documents.select("doc_id"), "doc_id", max_documents).filter("doc_id IS NOT NULL")
-    texts = documents.select("doc_id", "text").join(F.broadcast(sample.distinct()), "doc_id")
 
-    def start():
-        def collect(batch: pa.RecordBatch) -> list[pa.Array]:
-            rows = [
-                [[float(valid), *features(text, kind, s, e)] for kind, s, e, valid in examples(text or "")]
-                for text in batch.column("text").to_pylist()
-            ]
-            return [pa.array(rows, pa.list_(pa.list_(pa.float64())))]
-
-        return collect
-
-    kind = T.ArrayType(T.ArrayType(T.DoubleType()))
-    matches = add_columns(texts, start, [T.StructField("matches", kind)], keep=[])
-    rows = sorted(tuple(r.m) for r in matches.select(F.explode("matches").alias("m")).collect())
-    kept_out, learned = rows[::3], [r for i, r in enumerate(rows) if i % 3]
-    if len({r[0] for r in learned}) < 2:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[tuple[float, ...]] = Counter()
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                for kind, s, e, valid in examples(text or ""):
+                    found[float(valid), *features(text, kind, s, e)] += 1
+            if len(found) > 100_000:
+                yield counted(found)
+                found.clear()
+        yield counted(found)
+
+    def counted(found: Counter) -> pa.RecordBatch:
+        rows = pa.array([list(x) for x in found], pa.list_(pa.float64()))
+        return pa.RecordBatch.from_arrays([rows, pa.array(found.values(), pa.int64())], names=["x", "n"])
+
+    parts = documents.select("text").mapInArrow(count, "x array<double>, n long")
+    counts = settle(parts.groupBy("x").agg(F.sum("n").alias("n")))
+    learned = []
+    for kind in range(len(KINDS)):
+        for valid in (0.0, 1.0):
+            own = counts.filter((F.col("x")[0] == valid) & (F.col("x")[1] == kind))
+            learned += own.orderBy(F.desc("n"), "x").limit(max_examples).collect()
+    if len({r.x[0] for r in learned}) < 2:
         return SpanModel()
-    frame = documents.sparkSession.createDataFrame([(r[0], Vectors.dense(r[1:])) for r in learned], ["label", "features"])
-    booster = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.5, seed=3).fit(frame.coalesce(1))
+    # No kind or verdict outweighs the others by its mere frequency.
+    totals = Counter()
+    for r in learned:
+        totals[r.x[0], r.x[1]] += r.n
+    rows = [(r.x[0], Vectors.dense(r.x[1:]), r.n * min(1.0, max_examples / totals[r.x[0], r.x[1]])) for r in learned]
+    frame = documents.sparkSession.createDataFrame(rows, ["label", "features", "weight"])
+    booster = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.5, seed=3, weightCol="weight").fit(frame.coalesce(1))
 
     def unpack(node):
         if node.subtreeDepth() == 0:
@@ -207,12 +220,23 @@ def fit_span_model(documents: DataFrame, max_documents: int = 4000, precision: f
         return split.featureIndex(), split.threshold(), unpack(node.leftChild()), unpack(node.rightChild())
 
     model = SpanModel([unpack(t._java_obj.rootNode()) for t in booster.trees], list(booster.treeWeights))
+    shared = documents.sparkSession.sparkContext.broadcast(vars(model))
+
+    def start():
+        held = SpanModel(**shared.value)
+        return lambda batch: [pa.array([float(held.probability(x[1:])) for x in batch.column("x").to_pylist()])]
+
+    # The trees have few leaves, so few different probabilities.
+    scored = add_columns(counts, start, [T.StructField("p", T.DoubleType())])
+    scored = scored.groupBy(F.col("x")[1].alias("kind"), "p").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("x")[0]).alias("valid")
+    ).orderBy(F.desc("p")).collect()
     for i, name in enumerate(KINDS):
-        scored = sorted(((model.probability(r[1:]), r[0]) for r in kept_out if r[1] == i), reverse=True)
-        valid = np.cumsum([label for _, label in scored])
-        good = [p for n, ((p, _), v) in enumerate(zip(scored, valid, strict=True), 1) if v >= precision * n]
-        if good:  # where every match is precise enough, the even chance is the limit
-            model.thresholds[name] = 0.5 if good[-1] == scored[-1][0] else max(0.5, float(good[-1]))
+        own = [r for r in scored if r.kind == i]
+        valid, n = np.cumsum([r.valid for r in own]), np.cumsum([r.n for r in own])
+        good = [r.p for r, v, m in zip(own, valid, n, strict=True) if v >= precision * m]
+        if good:  # where every example is precise enough, the even chance is the limit
+            model.thresholds[name] = 0.5 if good[-1] == own[0].p else max(0.5, float(good[-1]))
     return model
 
 

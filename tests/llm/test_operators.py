@@ -148,6 +148,13 @@ def test_further_addresses_and_national_numbers_are_found(spark):
     assert model.find("We met at noon. Then we looked at example.com") == []
 
 
+def test_a_kind_that_is_rare_in_a_large_table_is_learned(spark):
+    # Made-up phone numbers, in one text of 8000.
+    text = F.when(F.col("id") % 8000 == 7, "call +33 1 42 68 53 00").otherwise("not +12 34 but 10.0.0.1")
+    model = personal_data.fit_span_model(spark.range(40_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert [k for k, *_ in model.find("call 01 42 68 53 00")] == ["phone"]
+
+
 def test_word_scores_equal_their_formula(documents, nothing):
     found = language_model.score_texts(documents, F.lit(True)).collect()
     counts = Counter(w for r in documents.collect() for w in language_model.words_of(r.text))
