@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tankwatch.config import work_root
+from tankwatch.config import fresh_path, work_root
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -87,6 +87,16 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def keep_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet to the session's shared folder and read it from there.
+
+    Other than after ``settle``, the rows lie there compressed and Spark knows their size.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, location: str) -> bool:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
