@@ -108,7 +108,8 @@ def build_tries(words: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A stop is a node where words part, the root, or the word's own end. An edge leads from a
     stop (``node``) to the next one (``child``) over the letters of ``label``; ``end`` and
-    ``end_n`` name the word that ends there, if any.
+    ``end_n`` name the word that ends there, if any. ``onward`` has a bit for each letter that can
+    follow at the child.
     """
     steps = "array<struct<place:int,node:long,next:int>>"
     paths = keep_table(
@@ -116,17 +117,23 @@ def build_tries(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     paths = paths.withColumn("id", F.element_at("steps", -1)["node"])
     places = paths.select("id", F.inline("steps"))
-    letters = places.groupBy("node").agg(F.min("next").alias("least"), F.max("next").alias("greatest"))
-    forks = settle(letters.filter("least != greatest").select("node"))
-    inner = places.filter("place > 0 AND next != 0").join(forks, "node")
-    stops = inner.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("place", "node"))).alias("inner"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("next") % 64)
+    letters = places.groupBy("node").agg(
+        F.min("next").alias("least"), F.max("next").alias("greatest"), F.bit_or(bit).alias("onward")
+    )
+    forks = settle(letters.filter("least != greatest").drop("greatest"))
+    # Of the words that pass a fork, those that go on with its least letter make the edge to it.
+    stop = F.struct("place", "node", "onward", (F.col("next") == F.col("least")).alias("makes_edge"))
+    inner = places.filter("place > 0").join(forks, "node").groupBy("id").agg(F.sort_array(F.collect_list(stop)).alias("inner"))
 
-    def stop(at: int) -> Column:
-        step = F.element_at("steps", at)
-        return F.array(F.struct(step["place"].alias("place"), step["node"].alias("node")))
+    def outer(at: int) -> Column:
+        step, end = F.element_at("steps", at), F.lit(1).cast("long")
+        return F.array(F.struct(step["place"].alias("place"), step["node"].alias("node"), end.alias("onward"), F.lit(True).alias("makes_edge")))
 
-    all_stops = F.concat(stop(1), F.coalesce("inner", F.array().cast("array<struct<place:int,node:long>>")), stop(-1))
-    spelled = keep_table(paths.join(stops, "id", "left").select("side", "text", "n", all_stops.alias("stops")), "trie-stops")
+    inner_stops = F.coalesce("inner", F.filter(outer(1), lambda s: F.lit(False)))
+    ends_at_fork = F.coalesce(F.get("inner", F.size("inner") - 1)["place"] == F.length("text"), F.lit(False))
+    stops = F.when(ends_at_fork, F.concat(outer(1), inner_stops)).otherwise(F.concat(outer(1), inner_stops, outer(-1)))
+    spelled = keep_table(paths.join(inner, "id", "left").select("side", "text", "n", stops.alias("stops")), "trie-stops")
 
     def edge(at: Column) -> Column:
         start, end = F.get("stops", at - 1), F.get("stops", at)
@@ -135,34 +142,50 @@ def build_tries(words: DataFrame) -> tuple[DataFrame, DataFrame]:
             start["node"].alias("node"),
             F.substring("text", start["place"] + 1, end["place"] - start["place"]).alias("label"),
             end["node"].alias("child"),
+            end["onward"].alias("onward"),
             F.when(last, F.col("text")).alias("end"),
             F.when(last, F.col("n")).alias("end_n"),
         )
 
-    every = spelled.select(F.inline(F.transform(F.sequence(F.lit(1), F.size("stops") - 1), edge)))
-    edges = every.groupBy("node", "label", "child").agg(F.max("end").alias("end"), F.max("end_n").alias("end_n"))
-    return spelled, settle(edges)
+    made = F.filter(F.sequence(F.lit(1), F.size("stops") - 1), lambda at: F.get("stops", at)["makes_edge"])
+    return spelled, settle(spelled.select(F.inline(F.transform(made, edge))).distinct())
+
 
+def _step(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """Move the frontier's rows over all edges that they can take, in every way they can.
 
-def _moves() -> Column:
-    """Where a frontier row can go over an edge: the positions and edits after its label."""
-    length = F.length("label")
+    A label may hold another letter or one letter more than the word. It never holds one less,
+    since the longer word finds that pair. Where an edit is used up, the word's next letter must
+    follow at the child.
+    """
+    length, position = F.length("label"), F.col("position")
 
     def read(letters: Column) -> Column:
-        return F.substring("text", F.col("position") + 1, letters)
+        return F.substring("text", position + 1, letters)
 
-    def move(extra: int) -> Column:
-        letters = length + extra
-        fits = (F.length(read(letters)) == letters) & (F.levenshtein(read(letters), F.col("label"), 1) == 1)
-        return F.when(fits, F.struct((F.col("position") + letters).alias("position"), F.lit(1).alias("edits")))
+    def goes_on(letters: Column) -> Column:
+        following = F.ascii(F.substring("text", position + letters + 1, F.lit(1)))  # 0 at the end
+        return F.getbit("onward", following % 64) == 1
+
+    def edited(letters: Column) -> Column:
+        near = (length == 1) | (F.levenshtein(read(letters), F.col("label"), 1) == 1)
+        return (F.length("text") >= position + letters) & goes_on(letters) & near
+
+    def move(letters: Column, edits: Column) -> Column:
+        return F.struct((position + letters).alias("position"), edits.alias("edits"))
 
-    plain = F.struct((F.col("position") + length).alias("position"), F.col("edits"))
     # An edit is made at the first letter that differs, so a label that fits is read as it is.
-    return (
-        F.when(read(length) == F.col("label"), F.array(plain))
-        .when(F.col("edits") == 0, F.array_compact(F.array(move(0), move(-1), move(1))))
-        .otherwise(F.array().cast("array<struct<position:int,edits:int>>"))
+    fits, unedited = read(length) == F.col("label"), F.col("edits") == 0
+    plain = fits & (unedited | goes_on(length))
+    other, more = (~fits & unedited & edited(length + extra) for extra in (0, -1))
+    moves = F.array(
+        F.when(plain, move(length, F.col("edits"))),
+        F.when(other, move(length, F.lit(1))),
+        F.when(more, move(length - 1, F.lit(1))),
     )
+    moved = frontier.join(edges, "node").filter(plain | other | more)
+    moved = moved.select("side", "text", "n", F.col("child").alias("node"), "end", "end_n", F.inline(moves))
+    return moved.filter(position.isNotNull())
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -174,26 +197,26 @@ def near_words(words: DataFrame) -> DataFrame:
     spelled, edges = build_tries(words.filter("word != ''"))
     size = F.length("text")
     half = F.when(F.col("side") == 0, F.floor(size / 2)).otherwise(F.ceil(size / 2))
-    half = F.greatest(F.least(half, size - 2), F.lit(0))  # a word that lacks the last letter lies ahead
     start = F.element_at(F.filter("stops", lambda s: s["place"] <= half), -1)
     frontier = spelled.select(
-        "side", "text", start["place"].alias("position"), start["node"].alias("node"), F.lit(0).alias("edits")
+        "side", "text", "n", start["place"].alias("position"), start["node"].alias("node"), F.lit(0).alias("edits")
     )
     levels = []
     while True:
-        reached = settle(
-            frontier.join(edges, "node").select("side", "text", F.col("child").alias("node"), "end", "end_n", F.inline(_moves()))
-        )
+        reached = settle(_step(frontier, edges))
         if reached.isEmpty():
             break
-        left = size - F.col("position")
-        levels.append(reached.filter(F.col("end").isNotNull() & (left + F.col("edits") == 1)))
-        frontier = reached.filter((left > 0) | (F.col("edits") == 0)).drop("end", "end_n")
+        done = (F.col("edits") == 1) & (F.col("position") == size)
+        levels.append(reached.filter(done & F.col("end").isNotNull()))
+        frontier = reached.filter(~done).drop("end", "end_n")
     if not levels:
         return words.select("word", F.col("word").alias("near"), F.col("n").alias("near_n")).limit(0)
     ends = reduce(DataFrame.union, levels).filter(F.levenshtein("text", "end", 1) == 1)
-    forwards = [F.when(F.col("side") == 0, F.col(c)).otherwise(F.reverse(c)) for c in ("text", "end")]
-    return ends.select(forwards[0].alias("word"), forwards[1].alias("near"), F.col("end_n").alias("near_n")).distinct()
+    text, end = (F.when(F.col("side") == 0, F.col(c)).otherwise(F.reverse(c)) for c in ("text", "end"))
+    found = ends.select(text.alias("word"), end.alias("near"), F.col("end_n").alias("near_n"), "n")
+    shorter = found.filter(F.length("near") > F.length("word"))
+    shorter = shorter.select(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return found.drop("n").union(shorter).distinct()
 
 
 def group_spelling_variants(words: DataFrame, dominance: int = DOMINANCE) -> DataFrame:
