@@ -27,9 +27,10 @@ from tankwatch.config import (
     work_root,
 )
 from tankwatch.functions.names import normalize_name
+from tankwatch.operators import alarm_history, history
 from tankwatch.operators import alarms as alarm_ops
-from tankwatch.operators import history
 from tankwatch.operators import master as master_ops
+from tankwatch.operators import matching
 from tankwatch.operators import ordering
 from tankwatch.operators import readings as reading_ops
 from tankwatch.operators import snapshot as snapshot_ops
@@ -407,18 +408,13 @@ def read_warning_levels(spark: SparkSession, tables_dir: str, out_path: str | No
 
 
 def apply_threshold_edits(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Apply submitted edits to the stored levels and write the result as a new level file.
+    """Apply submitted edits to the warning levels and write the result as the level file.
 
-    The stored file is written first, read back, edited, and the edited levels
-    go to a different path: a lazy plan never overwrites what it reads.
+    The file is output only: its format has no quoting, so names read back from it could differ.
     """
     fleet = Fleet(spark, tables_dir)
-    base = out_path or fresh_path(spark, "threshold_edits")
-    stored_path, edited_path = f"{base}/stored", f"{base}/edited"
-    level_files.write_warning_levels(_warning_levels(fleet), stored_path)
-    stored = level_files.read_warning_levels(spark, stored_path)
-    edited = threshold_ops.apply_threshold_edits(stored, fleet.threshold_edits)
-    level_files.write_warning_levels(edited, edited_path)
+    edited = _settled(threshold_ops.apply_threshold_edits(_warning_levels(fleet), fleet.threshold_edits))
+    level_files.write_warning_levels(edited, out_path or fresh_path(spark, "threshold_edits"))
     return edited
 
 
@@ -545,6 +541,25 @@ def refresh_current_alarms(
     return alarm_ops.with_change(before, after)
 
 
+def _raised_alarms(fleet: Fleet) -> DataFrame:
+    return alarm_history.raised_alarms(alarm_ops.current_alarm_versions(fleet.alarm_log))
+
+
+def alarm_site_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every tank of the site held when an alarm was raised."""
+    fleet = Fleet(spark, tables_dir)
+    return alarm_history.alarm_site_readings(_raised_alarms(fleet), fleet.inventory_log, fleet.storage_units)
+
+
+def alarms_in_outages(
+    spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF, max_age_minutes: int = STALE_AFTER_MINUTES
+) -> DataFrame:
+    """Which alarms were open while their site was stale; outages without alarms stay."""
+    outages = _settled(site_outages(spark, tables_dir, as_of, max_age_minutes))
+    fleet = Fleet(spark, tables_dir)
+    return alarm_history.alarms_in_outages(outages, _raised_alarms(fleet), fleet.alarm_codes, ntz(as_of))
+
+
 # ---------------------------------------------------------------- ordering
 
 
@@ -613,6 +628,12 @@ def align_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def match_setup_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each physical tank beside the setup record whose capacity fits it best within its site."""
+    fleet = Fleet(spark, tables_dir)
+    return matching.match_setup_records(fleet.storage_units, setup_exports.read_tank_setup(fleet.export_lines))
+
+
 def _master(fleet: Fleet) -> DataFrame:
     return master_plans.build_tank_master(fleet.storage_units, fleet.sites, fleet.export_lines)
 

@@ -125,7 +125,7 @@ def threshold_audit(storage: DataFrame, sites: DataFrame, thresholds: DataFrame)
 
 
 # A valid edit is a run of ASCII digits, optionally surrounded by blanks.
-VALID_EDIT = r"^ *([0-9]+) *$"
+VALID_EDIT = r"^ *([0-9]+) *\z"
 
 
 def valid_edits(edits: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def number_inputs(storage: DataFrame, sites: DataFrame, export_lines: DataFrame)
     partitioned and checkpointed once rather than three times.
     """
     roster = tank_roster(storage, sites).where(F.col("site_id").isNotNull())
-    setup = read_tank_setup(export_lines)
+    setup = read_tank_setup(export_lines).where(F.col("site_id").isNotNull())
     sheet = read_alarm_levels(export_lines).where(F.col("site_id").isNotNull())
     setup_cols = ["line_no", *SETUP_MEASURES]
     roster_item = F.struct(*[F.col(c) for c in ROSTER_FIELDS])

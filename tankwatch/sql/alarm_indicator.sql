@@ -3,7 +3,7 @@ WITH current AS (
         SELECT a.*, row_number() OVER (
             PARTITION BY alarm_id
             ORDER BY last_updated DESC,
-                     CASE WHEN is_active = false THEN 2 WHEN is_active IS NULL THEN 1 ELSE 0 END DESC,
+                     CASE WHEN is_active = false THEN 1 ELSE 0 END DESC,
                      site_id DESC NULLS LAST, code DESC NULLS LAST, device DESC NULLS LAST,
                      device_name DESC NULLS LAST, status DESC NULLS LAST, is_active DESC NULLS LAST,
                      date_time DESC NULLS LAST) AS r

@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tankwatch.config import FLEET_ZONE, STALE_AFTER_MINUTES, timestamp_text
+from tankwatch.config import FLEET_ZONE, STALE_AFTER_MINUTES, ntz, timestamp_text
+from tankwatch.functions.times import utc_instant
 from tankwatch.operators.readings import filter_storage_types, keyed
 from tankwatch.schemas import TANK_KEY
 from tankwatch.streaming.upsert import (
@@ -42,6 +43,9 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
+# What the state function returns: the time in microseconds since 1970, as pandas times end in 2262.
+JUDGED_SCHEMA = "site_id long, oldest_us long, stale boolean"
+
 _EPOCH = pd.Timestamp("1970-01-01")
 
 # The state function runs in Python workers; shipping this module's code by
@@ -49,10 +53,6 @@ _EPOCH = pd.Timestamp("1970-01-01")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _micros(ts: pd.Series) -> pd.Series:
-    return (pd.to_datetime(ts) - _EPOCH) // pd.Timedelta(microseconds=1)
-
-
 def site_staleness(
     max_age_minutes: int = STALE_AFTER_MINUTES,
     clock: str | None = None,
@@ -86,9 +86,7 @@ def site_staleness(
             newest = {(int(s), int(t)): int(u) for s, t, u in zip(ids, types, times)}
         if not state.hasTimedOut:
             for pdf in batches:
-                us = _micros(pdf["last_updated"])
-                frame = pd.DataFrame({"s": pdf["storage_id"], "t": pdf["storage_type_id"], "u": us})
-                for (s, t), u in frame.groupby(["s", "t"])["u"].max().items():
+                for (s, t), u in pdf.groupby(["storage_id", "storage_type_id"])["read_us"].max().items():
                     k = (int(s), int(t))
                     newest[k] = max(newest.get(k, u), int(u))
         if not newest:
@@ -101,7 +99,7 @@ def site_staleness(
         yield pd.DataFrame(
             {
                 "site_id": [key[0]],
-                "oldest_latest": [_EPOCH + pd.Timedelta(microseconds=oldest)],
+                "oldest_us": [oldest],
                 "stale": [oldest + max_age_us < now_us()],
             }
         )
@@ -114,7 +112,7 @@ READING_SCHEMA = T.StructType(
         T.StructField("site_id", T.LongType()),
         T.StructField("storage_id", T.IntegerType()),
         T.StructField("storage_type_id", T.IntegerType()),
-        T.StructField("last_updated", T.TimestampNTZType()),
+        T.StructField("read_us", T.LongType()),
     ]
 )
 
@@ -125,12 +123,12 @@ def newest_per_tank_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd
     Runs before the shuffle by site, so a site that sends most of a batch's
     readings reaches its state function as a handful of rows per partition.
     """
-    parts = [pdf.groupby(["site_id", "storage_id", "storage_type_id"], as_index=False)["last_updated"].max()
+    parts = [pdf.groupby(["site_id", "storage_id", "storage_type_id"], as_index=False)["read_us"].max()
              for pdf in batches]
     if not parts:
         return
     merged = pd.concat(parts, ignore_index=True)
-    yield merged.groupby(["site_id", "storage_id", "storage_type_id"], as_index=False)["last_updated"].max()
+    yield merged.groupby(["site_id", "storage_id", "storage_type_id"], as_index=False)["read_us"].max()
 
 
 def stale_site_stream(
@@ -147,16 +145,20 @@ def stale_site_stream(
     batches indefinitely, so a run that drains its input and stops
     (``availableNow``) is started without them.
     """
-    rows = filter_storage_types(keyed(readings)).select(*TANK_KEY, "last_updated")
+    rows = filter_storage_types(keyed(readings)).select(
+        *TANK_KEY, F.unix_micros(utc_instant("last_updated")).alias("read_us")
+    )
     combined = rows.mapInPandas(newest_per_tank_in_partition, READING_SCHEMA)
     timeout = GroupStateTimeout.ProcessingTimeTimeout if timeouts else GroupStateTimeout.NoTimeout
-    return combined.groupBy("site_id").applyInPandasWithState(
+    judged = combined.groupBy("site_id").applyInPandasWithState(
         site_staleness(max_age_minutes, clock, timeouts, zone),
-        OUTPUT_SCHEMA,
+        JUDGED_SCHEMA,
         STATE_SCHEMA,
         "update",
         timeout,
     )
+    since = F.make_dt_interval(secs=(F.col("oldest_us").cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)"))
+    return judged.select("site_id", (ntz("1970-01-01 00:00:00") + since).alias("oldest_latest"), "stale")
 
 
 def start_stale_sites(

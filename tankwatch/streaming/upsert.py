@@ -75,18 +75,27 @@ def _file_system(spark: SparkSession, location: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def finished_compactions(spark: SparkSession, path: str) -> list[int]:
-    """The batch ids up to which a compaction was written completely, ascending."""
+def newest_compaction(spark: SparkSession, path: str) -> int | None:
+    """The last batch id up to which a compaction was written completely, or None."""
     fs, root = _file_system(spark, compaction_root(path))
     if not fs.exists(root):
-        return []
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("upto="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
+        return None
+    names = (status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory())
+    for upto in sorted((int(name[5:]) for name in names if name.startswith("upto=")), reverse=True):
+        if fs.exists(_file_system(spark, f"{compaction_root(path)}/upto={upto}/_SUCCESS")[1]):
+            return upto
+    return None
+
+
+def batches_after(spark: SparkSession, path: str, upto: int) -> list[str]:
+    """The batch folders after ``upto``. Ids have no gaps, so none of the older folders is listed."""
+    folders = []
+    while True:
+        folder = f"{path}/{BATCH_COLUMN}={upto + 1 + len(folders)}"
+        fs, location = _file_system(spark, folder)
+        if not fs.exists(location):
+            return folders
+        folders.append(folder)
 
 
 def compact_upserts(spark: SparkSession, path: str, compaction: Compaction, upto: int) -> None:
@@ -109,19 +118,20 @@ def read_upserts(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     """Rows written by the sink, with their ``batch_id``; empty before the first batch.
 
     When a compaction has finished, its rows stand in for every batch up to
-    it, and only later batch folders are read (pruned by ``batch_id``).
+    it, and only later batch folders are opened.
     """
     full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        batches = spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        batches = spark.createDataFrame([], full)
-    done = finished_compactions(spark, path)
-    if not done:
-        return batches
-    upto = done[-1]
+    upto = newest_compaction(spark, path)
+    if upto is None:
+        try:
+            return spark.read.schema(full).parquet(path)
+        except AnalysisException:
+            return spark.createDataFrame([], full)
     compacted = spark.read.schema(full).parquet(f"{compaction_root(path)}/upto={upto}")
-    return compacted.unionByName(batches.where(F.col(BATCH_COLUMN) > upto))
+    recent = batches_after(spark, path, upto)
+    if not recent:
+        return compacted
+    return compacted.unionByName(spark.read.schema(full).option("basePath", path).parquet(*recent))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Column) -> DataFrame:

@@ -119,7 +119,7 @@ def test_edits_use_the_full_key_and_the_newest_valid_value(spark):
     t = dt.datetime(2026, 3, 14, 8, 0)
     edits = spark.createDataFrame(
         [(1, 1, 1, 101, "950", t), (2, 1, 1, 101, " 1000 ", t + dt.timedelta(hours=1)),
-         (3, 1, 2, 100, "12OO", t), (4, 1, 2, 100, "-5", t), (5, 1, 2, 100, "99999999999", t),
+         (3, 1, 2, 100, "12OO", t), (7, 1, 2, 100, "500\n", t), (4, 1, 2, 100, "-5", t), (5, 1, 2, 100, "99999999999", t),
          (6, 9, 9, 100, "1", t)],
         "edit_id long, site_id long, storage_id int, storage_type_id int, warning_level string, edited_at timestamp_ntz",
     )
@@ -262,3 +262,39 @@ def test_zero_capacity_gives_null_ratio(spark):
     )
     out = {r.storage_id: r.fill_ratio for r in fill_ratios(snap).collect()}
     assert out == {1: None, 2: 0.5}
+
+
+def test_edited_levels_keep_names_that_hold_the_separator(spark, tmp_path):
+    from tankwatch import jobs
+    from tankwatch.sources.tables import read_table, table_path
+    from tests.conftest import data_dir
+
+    source, tables = f"{data_dir()}/sf0.001", str(tmp_path)
+    for name in ("inventory_log", "sites", "warning_thresholds", "threshold_edits"):
+        read_table(spark, source, name).write.parquet(table_path(tables, name))
+    units = read_table(spark, source, "storage_units").withColumn("name", F.when(F.col("storage_id") > 1, "A|b").otherwise(""))
+    units.write.parquet(table_path(tables, "storage_units"))
+    edited = jobs.apply_threshold_edits(spark, tables)
+    assert {r.tank_name for r in edited.select("tank_name").distinct().collect()} == {"A|b", ""}
+
+
+def test_setup_files_without_a_site_number_add_no_tanks(spark):
+    from tankwatch.plans.master import build_tank_master
+    from tankwatch.schemas import EXPORT_LINES, SITES, STORAGE_UNITS
+
+    storage = spark.createDataFrame([(1, 1, 100, "TANK 1", "REGULAR", None, 1000.0)], STORAGE_UNITS)
+    sites = spark.createDataFrame([(1, "Store 1", None, True, 1, 1)], SITES)
+    line = "\t".join(['"1.00"'] * 36)
+    lines = [("tank_setup/site_1.tsv", 1, line), ("tank_setup/site_old.tsv", 1, line)]
+    master = build_tank_master(storage, sites, spark.createDataFrame(lines, EXPORT_LINES)).collect()
+    assert [(r.storage_id, float(r.capacity)) for r in master] == [(1, 1.0)]
+
+
+def test_an_unknown_flag_does_not_win_a_tie(spark):
+    from tankwatch.operators.alarms import current_alarm_versions
+    from tankwatch.schemas import ALARM_LOG
+
+    t = dt.datetime(2026, 3, 14, 8, 0)
+    versions = [(1, 1, 5, 1, "a", 0, None, t, t), (1, 1, 9, 1, "a", 0, True, t, t), (2, 1, 9, 1, "a", 0, True, t, t), (2, 1, 5, 1, "a", 0, False, t, t)]
+    found = current_alarm_versions(spark.createDataFrame(versions, ALARM_LOG)).collect()
+    assert {r.alarm_id: (r.code, r.is_active) for r in found} == {1: (9, True), 2: (5, False)}

@@ -16,7 +16,7 @@ from tankwatch.streaming.bucket_readings import closed_buckets, start_bucket_rea
 from tankwatch.streaming.sources import read_stream
 from tankwatch.streaming.stale_sites import stale_sites_view, start_stale_sites
 from tankwatch.streaming.tank_status import start_tank_status, tank_status_view
-from tankwatch.streaming.upsert import COMPACT_EVERY, finished_compactions
+from tankwatch.streaming.upsert import COMPACT_EVERY, batches_after, newest_compaction
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -64,7 +64,7 @@ def test_tank_status_resumes_from_checkpoint(spark, scratch_dir, compact_every):
 
     feed(spark, paths, landing, run)
     run()  # a rerun with nothing new changes nothing
-    assert bool(finished_compactions(spark, f"{work}/sink")) == (compact_every == 1)
+    assert (newest_compaction(spark, f"{work}/sink") is not None) == (compact_every == 1)
     fleet = Fleet(spark, TABLES)
     view = tank_status_view(spark, f"{work}/sink", fleet.storage_units, fleet.sites, fleet.warning_thresholds)
     assert_same(view, TABLES, SQL["stream_tank_status"])
@@ -197,7 +197,7 @@ def test_compaction_stands_in_for_earlier_batches_and_unfinished_ones_are_ignore
     batches = [[(1, 1), (2, 5)], [(1, 3), (3, None)], [(1, 2)], [(1, 4), (3, 7)]]
     for batch_id, rows in enumerate(batches):
         write(spark.createDataFrame(rows, schema), batch_id)
-    assert finished_compactions(spark, sink) == [1, 3]
+    assert newest_compaction(spark, sink) == 3
 
     def newest():
         rows = read_upserts(spark, sink, schema).drop("batch_id")
@@ -210,17 +210,18 @@ def test_compaction_stands_in_for_earlier_batches_and_unfinished_ones_are_ignore
         os.path.join(compaction_root(sink), "upto=9")
     )
     os.remove(os.path.join(compaction_root(sink), "upto=9", "_SUCCESS"))
-    assert finished_compactions(spark, sink) == [1, 3]
+    assert newest_compaction(spark, sink) == 3
     assert newest() == [(1, 4), (2, 5), (3, 7)]
     # Replaying batch 3 (as after a restart) keeps its finished compaction as it was.
     write(spark.createDataFrame(batches[3], schema), 3)
-    assert finished_compactions(spark, sink) == [1, 3]
+    assert newest_compaction(spark, sink) == 3
     assert newest() == [(1, 4), (2, 5), (3, 7)]
-    # Batch folders up to the compaction are pruned at the scan, not read and filtered.
-    from tests.test_plans import plan_text
-
-    plan = plan_text(read_upserts(spark, sink, schema))
-    assert "PartitionFilters: [isnotnull(batch_id" in plan and "(batch_id" in plan and "> 3)" in plan
+    # Batch folders up to the compaction are neither listed nor read.
+    write(spark.createDataFrame([(2, 6)], schema), 4)
+    assert batches_after(spark, sink, 3) == [f"{sink}/batch_id=4"]
+    files = read_upserts(spark, sink, schema).inputFiles()
+    assert {os.path.basename(os.path.dirname(f)) for f in files} == {"upto=3", "batch_id=4"}
+    assert newest() == [(1, 4), (2, 6), (3, 7)]
 
 
 def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
@@ -270,3 +271,29 @@ def test_alarms_of_unnamed_sites_and_ties_across_batches(spark, scratch_dir):
     version(2, True)
     version(2, False)
     assert active_alarms_view(spark, f"{work}/sink", ntz("2026-03-14 23:59:59")).count() == 1
+
+
+def _reading(site, tank, time, volume):
+    """A made-up reading of a physical tank."""
+    return (site, tank, 100, time, time, volume, volume, 100.0, 0.0, 0.0, 1.0, 50.0)
+
+
+def test_a_reading_of_the_far_future_does_not_stop_the_staleness_stream(spark, scratch_dir):
+    import datetime as dt
+
+    landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+    far, old = dt.datetime(9999, 12, 31, 23, 59, 59, 999999), dt.datetime(2026, 3, 14, 9)
+    _land(spark, [_reading(1, 1, far, 1.0), _reading(2, 1, far, 1.0), _reading(2, 2, old, 1.0)], INVENTORY_LOG, landing, "a")
+    stream = read_stream(spark, landing, INVENTORY_LOG)
+    start_stale_sites(stream, f"{work}/sink", f"{work}/checkpoint", clock="2026-03-14 23:59:59").awaitTermination()
+    assert sorted(map(tuple, stale_sites_view(spark, f"{work}/sink").collect())) == [(1, far, False), (2, old, True)]
+
+
+def test_readings_without_a_full_key_close_buckets_too(spark, scratch_dir):
+    import datetime as dt
+
+    landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+    first, newest = dt.datetime(2026, 3, 9, 8, 5), dt.datetime(2026, 3, 14, 8)
+    _land(spark, [_reading(1, 1, first, 7.0), _reading(1, None, newest, 8.0)], INVENTORY_LOG, landing, "a")
+    start_bucket_readings(read_stream(spark, landing, INVENTORY_LOG), f"{work}/sink", f"{work}/checkpoint").awaitTermination()
+    assert [r.gross_volume for r in closed_buckets(spark, f"{work}/sink").collect()] == [7.0]
