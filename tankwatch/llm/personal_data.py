@@ -12,6 +12,7 @@ that are added.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -140,6 +141,17 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
     ]
 
 
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The parts of a text that spans cover, in order and apart from each other."""
+    parts = []
+    for start, end in sorted(spans):
+        if parts and start < parts[-1][1]:
+            parts[-1] = (parts[-1][0], max(end, parts[-1][1]))
+        else:
+            parts.append((start, end))
+    return parts
+
+
 @dataclass
 class SpanModel:
     """Boosted trees as nested tuples (feature, threshold, left, right), and thresholds."""
@@ -167,8 +179,11 @@ class SpanModel:
                     p = self.probability(features(text, kind, *m.span()))
                     if p >= self.thresholds[kind]:
                         proposed.append((-p, *m.span(), kind))
+        taken = _merged((s, e) for _, s, e, _ in spans)
         for _, start, end, kind in sorted(proposed):
-            if all(end <= s or e <= start for _, s, e, _ in spans):
+            at = bisect_left(taken, (end,))
+            if at == 0 or taken[at - 1][1] <= start:
+                taken.insert(at, (start, end))
                 spans.append((kind, start, end, False))
         return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tankwatch.config import fresh_path
-from tankwatch.llm.frames import add_columns, once_per_worker, path_exists, read
+from tankwatch.llm.frames import add_columns, free_name, once_per_worker, path_exists, read, settle
 from tankwatch.llm.word_bpe import WORD_BPE, tokenizer_file
 
 TOKEN_LIMIT = 2048
@@ -67,11 +67,15 @@ def count_tokens(documents: DataFrame, definition: str, cache: str) -> DataFrame
     """
     spark = documents.sparkSession
     version = hashlib.sha256(definition.encode()).hexdigest()
-    documents = documents.withColumn("content", content_digest(F.col("text")))
-    # Copies are combined before the shuffle, so a content that very many rows share stays small.
-    missing = documents.groupBy("content").agg(F.first("text").alias("text"))
+    key = free_name(documents, "content")
+    documents = documents.withColumn(key, content_digest(F.col("text")))
+    texts = documents.select(F.col(key).alias("content"), "text")
     if path_exists(spark, cache):
-        missing = missing.join(_stored(spark, cache, version), "content", "left_anti")
+        # Only digests are compared with the cache; the texts of known ones stay where they are.
+        unknown = texts.select("content").distinct().join(_stored(spark, cache, version), "content", "left_anti")
+        texts = texts.join(settle(unknown), "content", "left_semi")
+    # Copies are combined before the shuffle, so a content that very many rows share stays small.
+    missing = texts.groupBy("content").agg(F.first("text").alias("text"))
     shared = spark.sparkContext.broadcast({"definition": definition})
 
     def start():
@@ -84,9 +88,8 @@ def count_tokens(documents: DataFrame, definition: str, cache: str) -> DataFrame
 
     counted = add_columns(missing, start, [T.StructField("n_tokens", T.LongType())], ["content"])
     counted.select(F.lit(version).alias("tokenizer"), "*").write.mode("append").parquet(cache)
-    return (
-        documents.drop("text", "n_tokens").join(_stored(spark, cache, version), "content").drop("content")
-    )
+    counts = _stored(spark, cache, version).withColumnRenamed("content", key)
+    return documents.drop("text", "n_tokens").join(counts, key).drop(key)
 
 
 def _stored(spark: SparkSession, cache: str, version: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -74,6 +75,8 @@ def test_token_counts_are_kept_and_used_again(spark, documents, tmp_path):
         assert sorted((str(r.doc_id), r.n_tokens) for r in found) == expected
         stored = spark.read.parquet(cache)
         assert stored.count() == stored.select("content").distinct().count()
+    named = documents.withColumn("content", F.lit("mine"))
+    assert {r.content for r in token_counts.count_tokens(named, definition, cache).collect()} == {"mine"}
 
 
 @pytest.mark.parametrize("crowded", [1000, 2])
@@ -121,10 +124,38 @@ def test_benchmark_items_are_found_inside_long_texts(spark, documents, nothing):
     for block in (10, 10**9):
         found = decontamination.find_contained(documents, items, block_bytes=block).collect()
         assert {r.doc_id for r in found if [c.item_id for c in r.contained] == [1]} == {4, 5, 6}
-    assert decontamination.drop_contaminated(documents, items).count() == 6
+    named = documents.withColumn("contained", F.lit("mine"))
+    kept = decontamination.drop_contaminated(named, items)
+    assert kept.count() == 6 and {r.contained for r in kept.collect()} == {"mine"}
     assert decontamination.find_contained(nothing, items).count() == 0
 
 
+def test_contained_items_equal_a_plain_search(spark):
+    rng = random.Random(4)
+    letters = "abcdefghijklmnop"
+    texts = [" ".join(rng.choices(letters, k=rng.choice([0, 3, 40, 900]))) for _ in range(60)]
+    wanted = [" ".join(rng.choices(letters, k=n)) for n in (1, 2, 2, 3, 4)]
+    for n in (5, 9, 40):
+        words = texts[rng.choice([i for i, t in enumerate(texts) if len(t) > 1000])].split()[7 : 7 + n]
+        wanted += [" ".join(words), " ".join([*words[:-1], "zz"])]
+
+    def shingles(text, size):
+        words = text.split()
+        return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+
+    expected = set()
+    for item_id, item in enumerate(wanted):
+        size = min(5, len(item.split()))
+        own = shingles(item, size)
+        shares = ((doc_id, len(own & shingles(text, size)) / len(own)) for doc_id, text in enumerate(texts))
+        expected |= {(doc_id, item_id) for doc_id, share in shares if share >= 0.8}
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(wanted)), "item_id long, text string")
+    for block in (30, 10**9):
+        found = decontamination.find_contained(documents, items, block_bytes=block)
+        assert {(r.doc_id, c.item_id) for r in found.collect() for c in r.contained} == expected
+
+
 def test_personal_data_spans_and_redaction(documents, nothing):
     model = personal_data.fit_span_model(documents)  # nothing to learn from: strict spans only
     # Made-up contact data.
