@@ -40,6 +40,17 @@ def utc_instant(col: Column | str) -> Column:
     )
 
 
+def utc_micros(col: Column | str) -> Column:
+    """Microseconds from 1970 to a zone-less time; a plain number, whatever the year."""
+    return F.unix_micros(utc_instant(col))
+
+
+def from_micros(col: Column | str) -> Column:
+    """The zone-less time that ``utc_micros`` turned into a number."""
+    seconds = (_c(col).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from one wall-clock time to another, in any session zone."""
     # timestamp_diff would first move both times to the session zone.

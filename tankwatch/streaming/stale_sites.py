@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tankwatch.config import FLEET_ZONE, STALE_AFTER_MINUTES, ntz, timestamp_text
-from tankwatch.functions.times import utc_instant
+from tankwatch.config import FLEET_ZONE, STALE_AFTER_MINUTES, timestamp_text
+from tankwatch.functions.times import from_micros, utc_micros
 from tankwatch.operators.readings import filter_storage_types, keyed
 from tankwatch.schemas import TANK_KEY
 from tankwatch.streaming.upsert import (
@@ -146,7 +146,7 @@ def stale_site_stream(
     (``availableNow``) is started without them.
     """
     rows = filter_storage_types(keyed(readings)).select(
-        *TANK_KEY, F.unix_micros(utc_instant("last_updated")).alias("read_us")
+        *TANK_KEY, utc_micros("last_updated").alias("read_us")
     )
     combined = rows.mapInPandas(newest_per_tank_in_partition, READING_SCHEMA)
     timeout = GroupStateTimeout.ProcessingTimeTimeout if timeouts else GroupStateTimeout.NoTimeout
@@ -157,8 +157,7 @@ def stale_site_stream(
         "update",
         timeout,
     )
-    since = F.make_dt_interval(secs=(F.col("oldest_us").cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)"))
-    return judged.select("site_id", (ntz("1970-01-01 00:00:00") + since).alias("oldest_latest"), "stale")
+    return judged.select("site_id", from_micros("oldest_us").alias("oldest_latest"), "stale")
 
 
 def start_stale_sites(
