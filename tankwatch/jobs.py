@@ -27,7 +27,7 @@ from tankwatch.config import (
     work_root,
 )
 from tankwatch.functions.names import normalize_name
-from tankwatch.operators import alarm_history, history
+from tankwatch.operators import alarm_history, history, low_periods, similar_names, usage
 from tankwatch.operators import alarms as alarm_ops
 from tankwatch.operators import master as master_ops
 from tankwatch.operators import matching
@@ -48,6 +48,8 @@ from tankwatch.sources import (
     master_files,
     setup_exports,
     snapshot_files,
+    snapshot_table,
+    usage_store,
 )
 from tankwatch.sources.tables import Fleet
 
@@ -65,6 +67,13 @@ DEFAULT_REFRESH_FROM = "2026-03-14 00:00:00"
 DEFAULT_FIRST_HOUR = "2026-03-08 01:00:00"
 DEFAULT_LAST_HOUR = "2026-03-15 00:00:00"
 
+# Ranges of days whose daily use is compared: a week, its working days, and the last day.
+DEFAULT_USAGE_RANGES = (
+    (dt.date(2026, 3, 8), dt.date(2026, 3, 14)),
+    (dt.date(2026, 3, 9), dt.date(2026, 3, 13)),
+    (dt.date(2026, 3, 14), dt.date(2026, 3, 14)),
+)
+
 
 # ---------------------------------------------------------------- readings
 
@@ -133,6 +142,19 @@ def inventory_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot_ops.sort_by_site(_snapshot(Fleet(spark, tables_dir)))
 
 
+def update_snapshot(spark: SparkSession, tables_dir: str, log_folder: str, table_path: str) -> DataFrame:
+    """Refresh the snapshot kept at ``table_path`` from the log files that are new in ``log_folder``.
+
+    Returns the rows of ``inventory_snapshot`` over all files so far, with ``applied_in``, the run
+    that brought each reading. Names come from the tables in ``tables_dir`` as they are now.
+    """
+    fleet = Fleet(spark, tables_dir)
+    latest = snapshot_table.apply_new_files(spark, table_path, log_folder)
+    named = snapshot_ops.attach_storage(latest, fleet.storage_units, keep=["applied_in"])
+    rows = snapshot_ops.attach_sites(named, fleet.sites)
+    return rows.select(*[c for c in rows.columns if c != "applied_in"], "applied_in")
+
+
 def attach_storage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest visible readings with their tank and product names."""
     fleet = Fleet(spark, tables_dir)
@@ -250,9 +272,61 @@ def hourly_fleet_inventory(
     return history.hourly_inventory(readings, tanks, ntz(first_hour), ntz(last_hour))
 
 
+def usage_percentiles(
+    spark: SparkSession,
+    tables_dir: str,
+    ranges: Sequence[tuple[dt.date, dt.date]] = DEFAULT_USAGE_RANGES,
+    as_of: AsOf = DEFAULT_AS_OF,
+    out_path: str | None = None,
+) -> DataFrame:
+    """Typical and heavy daily use of each product's tanks, from summaries stored at ``out_path``.
+
+    The log is read once, to store a summary per product and day. Manifolds are left out, since
+    they would count their members twice.
+    """
+    fleet = Fleet(spark, tables_dir)
+    tanks = reading_ops.filter_storage_types(fleet.storage_units, include=[TANK])
+    log = fleet.inventory_log.where(F.col("last_updated") <= ntz(as_of))
+    balance = history.daily_balance(history.plausible_readings(log, tanks))
+    stored = usage_store.write_usage(usage.summarise_use(balance, tanks), out_path or fresh_path(spark, "daily_use"))
+    return usage.usage_percentiles(stored, ranges)
+
+
+def low_tank_periods(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: AsOf = DEFAULT_AS_OF,
+    exemptions: Mapping[str, Sequence[str]] = MANIFOLD_EXEMPTIONS,
+) -> DataFrame:
+    """When each tank was low, by the warning level valid at the time."""
+    fleet = Fleet(spark, tables_dir)
+    units = reading_ops.filter_storage_types(fleet.storage_units).join(
+        fleet.sites.select("site_id", F.col("name").alias("store_name")), "site_id"
+    )
+    named = units.select(
+        *TANK_KEY,
+        "store_name",
+        normalize_name("name").alias("tank_name"),
+        normalize_name("product_name").alias("product_name"),
+    )
+    levels = threshold_ops.exempt_manifold_members(
+        threshold_ops.lookup_thresholds(named, fleet.warning_thresholds), exemptions
+    )
+    log = fleet.inventory_log.where(F.col("last_updated") <= ntz(as_of))
+    edits = threshold_ops.valid_edits(fleet.threshold_edits).where(F.col("edited_at") <= ntz(as_of))
+    return low_periods.low_tank_periods(history.plausible_readings(log, units), levels, edits)
+
+
 # ---------------------------------------------------------------- thresholds and status
 
 
+def suggest_threshold_names(
+    spark: SparkSession, tables_dir: str, max_edits: int = similar_names.MAX_EDITS
+) -> DataFrame:
+    """For each product without a warning level, the unmatched level most likely meant for it."""
+    return similar_names.suggest_threshold_names(_settled(threshold_audit(spark, tables_dir)), max_edits)
+
+
 def threshold_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tanks without a warning level, and warning levels that fit no tank."""
     fleet = Fleet(spark, tables_dir)

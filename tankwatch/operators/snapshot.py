@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +28,14 @@ READING_FIELDS = [
 TANK_ORDER = ["storage_type_id", "storage_id", "site_id"]
 
 
-def attach_storage(readings: DataFrame, storage: DataFrame) -> DataFrame:
+def attach_storage(readings: DataFrame, storage: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Add tank and product names by the full three-column tank key (inner join).
 
     A manifold and a tank sharing a storage id are different units. Readings of
-    units missing from the storage table are dropped.
+    units missing from the storage table are dropped. ``keep`` names further columns to pass on.
     """
     units = storage.select(*TANK_KEY, F.col("name").alias("tank_name"), "product_name")
-    return readings.join(units, TANK_KEY, "inner").select(*READING_FIELDS, "tank_name", "product_name")
+    return readings.join(units, TANK_KEY, "inner").select(*READING_FIELDS, *keep, "tank_name", "product_name")
 
 
 def attach_sites(named: DataFrame, sites: DataFrame) -> DataFrame:
