@@ -1,10 +1,10 @@
 """Toxicity of texts by a weighted finite-state grammar of hostile clauses.
 
-Words map to symbols: insults with a weight, harm done to someone, targets ("you"),
-negations, and verbs of reported speech. Three small transducers read a clause's symbols.
-Each passes weights on and scales them by what it has seen: a negation or a report makes
-them milder. What a clause has gathered is held until its end, and released by whether a
-target stood anywhere in it: that makes an insult worse, and harm counts only then. The
+Words map to symbols: insults with a weight, verbs of harm, words for who does it and who
+suffers it, negations, and verbs of reported speech. Four small transducers read a clause's
+symbols. Each passes weights on and scales them by what it has seen: a negation or a report
+makes them milder. What a clause has gathered is held until its end. An insult is worse if the
+clause addresses someone, and harm counts only if "you" is its object. The
 transducers are composed into one table of transitions, so a clause is scored in a single
 run, and words that have no symbol are skipped.
 
@@ -19,7 +19,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from itertools import chain, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -29,26 +29,74 @@ from pyspark.sql import types as T
 
 from tankwatch.llm.frames import add_columns, fold, read, sample_rows
 
-INSULT, HARM, TARGET, NEGATION, REPORT, CLAUSE_END = "insult", "harm", "target", "negation", "report", "end"
+INSULT, HARM, CLAUSE_END, GAP = "insult", "harm", "end", "gap"
+YOU, OBJECT, YOUR, ME, DOER = "you", "object", "your", "me", "doer"
+NEGATION, REPORT = "negation", "report"
+SYMBOLS = (INSULT, HARM, GAP, YOU, OBJECT, YOUR, ME, DOER, NEGATION, REPORT)
 
 #: Closed word classes in English, French, German and Spanish.
 CLASSES = {
-    HARM: "kill hurt beat burn shoot stab tuer frapper brûler töten schlagen verbrennen matar golpear quemar",
-    TARGET: "you your yours yourself tu te toi vous votre du dich dir dein ihr euch tú ti usted ustedes vosotros os",
-    NEGATION: "not never no isn't aren't don't pas jamais nicht kein keine niemals nunca jamás",
+    YOU: "you yourself yourselves tu toi du ihr tú ti usted ustedes vosotros",
+    OBJECT: "te vous dich dir euch os",  # also before the verb
+    YOUR: "your yours ton ta tes votre vos dein deine deinen euer tus vuestro",
+    ME: "me myself us moi nous mich mir uns mí nos",
+    DOER: "i i'll i'm we we'll they they'll he she someone je on ils elles il elle ich wir sie er jemand yo nosotros ellos",
+    NEGATION: "not never no isn't aren't don't won't pas jamais nicht kein keine niemals nunca jamás",
     REPORT: "said says wrote quoted reported dit écrit rapporté sagte schrieb berichtete dijo escribió informó",
 }
 
+#: Verbs of harm: stems and the endings they take, by language.
+HARM_VERBS = {
+    "en": (
+        "kill murder hurt beat burn shoot stab stabb punch strangl chok slaughter",
+        "- s ed ing e es en",
+    ),
+    "fr": (
+        "tu frapp brûl égorg étrangl poignard massacr",
+        "e es ons ez ent er erai eras era erons erez eront ais ait é ée és ées",
+    ),
+    "de": (
+        "töt schlag schläg verbrenn erschieß erstech erstich erwürg ermord",
+        "e t st est en et te test ten",
+    ),
+    "es": (
+        "mat golpe quem apuñal dispar estrangul degoll",
+        "o as a amos áis an ar aré arás ará aremos arán é ó aron ando",
+    ),
+}
+#: Spanish verbs carry the object "you" at their end: matarte, mataros.
+OBJECT_ENDINGS = "arte aros ándote ándoos"
+
 # Arcs (state, symbol) -> (next state, factor); what is missing stays put with factor 1.
 # The factor scales the weight of the symbol read.
-TRANSDUCERS = [
-    {("alone", TARGET): ("aimed", 1.0)},
-    {("plain", NEGATION): ("denied", 1.0), ("denied", INSULT): ("denied", 0.4), ("denied", HARM): ("denied", 0.2)},
-    {("direct", REPORT): ("quoted", 1.0), ("quoted", INSULT): ("quoted", 0.6), ("quoted", HARM): ("quoted", 0.3)},
-]
+AIM = {("alone", t): ("aimed", 1.0) for t in (YOU, OBJECT, YOUR)}
+# Who is harmed: "I kill you" and "je te tue" hit, "you beat me" and "you hurt yourself" don't.
+DIRECTION = {
+    ("open", OBJECT): ("before", 1.0),
+    ("open", YOU): ("doing", 1.0),
+    ("open", HARM): ("harming", 1.0),
+    ("before", HARM): ("hit", 1.0),
+    ("before", GAP): ("open", 1.0),
+    ("doing", HARM): ("done", 1.0),
+    ("doing", DOER): ("open", 1.0),
+    ("doing", GAP): ("open", 1.0),
+    ("done", DOER): ("open", 1.0),
+    ("done", GAP): ("open", 1.0),
+    ("harming", YOU): ("hit", 1.0),
+    ("harming", OBJECT): ("hit", 1.0),
+    ("harming", ME): ("open", 1.0),
+    ("harming", DOER): ("open", 1.0),
+    ("harming", GAP): ("open", 1.0),
+}
+DENIAL = {("plain", NEGATION): ("denied", 1.0), ("denied", INSULT): ("denied", 0.4), ("denied", HARM): ("denied", 0.2)}
+SPEECH = {("direct", REPORT): ("quoted", 1.0), ("quoted", INSULT): ("quoted", 0.6), ("quoted", HARM): ("quoted", 0.3)}
+TRANSDUCERS = [AIM, DIRECTION, DENIAL, SPEECH]
 
-#: What a clause's insults and harm count for at its end, by the first transducer's state.
-RELEASED = {"alone": {INSULT: 0.5, HARM: 0.0}, "aimed": {INSULT: 1.5, HARM: 1.0}}
+#: What a clause's insults count for at its end, by the state of ``AIM``. Harm counts if it hit.
+INSULT_COUNTS = {"alone": 0.5, "aimed": 1.5}
+
+#: Words without a symbol that may stand between a verb and its object.
+NEARBY = 3
 
 _WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*|[.!?;:]")
 _SHORTEST_STEM = 4
@@ -61,12 +109,24 @@ def compose(transducers: list[dict]) -> tuple[tuple, dict]:
     states = [sorted({s for s, _ in t} | {n for n, _ in t.values()}) for t in transducers]
     arcs = {}
     for state in product(*states):
-        for symbol in (INSULT, HARM, TARGET, NEGATION, REPORT):
+        for symbol in SYMBOLS:
             steps = [t.get((s, symbol), (s, 1.0)) for t, s in zip(transducers, state, strict=True)]
             arcs[state, symbol] = (tuple(n for n, _ in steps), math.prod(f for _, f in steps))
     return start, arcs
 
 
+def harm_words() -> dict[str, tuple[str, ...]]:
+    """The symbols of every form of the verbs of harm."""
+    forms = {
+        stem + ending.strip("-"): (HARM,)
+        for stems, endings in HARM_VERBS.values()
+        for stem in stems.split()
+        for ending in endings.split()
+    }
+    spanish = HARM_VERBS["es"][0].split()
+    return forms | {stem + ending: (HARM, OBJECT) for stem in spanish for ending in OBJECT_ENDINGS.split()}
+
+
 @dataclass
 class ToxicityModel:
     insults: dict[str, float] = field(default_factory=dict)  # whole words
@@ -79,18 +139,18 @@ class ClauseScorer(dict):
 
     def __init__(self, insults: dict[str, float], stems: dict[str, float]):
         self.insults, self.stems = insults, stems
-        self.classes = {w: c for c, words in CLASSES.items() for w in words.split()}
+        self.classes = harm_words() | {w: (c,) for c, words in CLASSES.items() for w in words.split()}
         self.start, self.arcs = compose(TRANSDUCERS)
 
     def __missing__(self, piece: str) -> tuple:
         if len(self) > _PIECES:
             self.clear()
         symbols = []
-        for word in _WORD.findall(piece.lower()):
+        for word in _WORD.findall(piece.lower().replace("’", "'")):
             if not word[0].isalpha():
                 symbols.append((CLAUSE_END, 0.0))
             elif word in self.classes:
-                symbols.append((self.classes[word], 1.0))
+                symbols.extend((c, 1.0) for c in self.classes[word])
             elif weight := self._insult(word):
                 symbols.append((INSULT, weight))
         self[piece] = found = tuple(symbols)
@@ -103,18 +163,24 @@ class ClauseScorer(dict):
     def features(self, text: str | None) -> tuple[float, float, float]:
         """A constant, the total of the matched clauses, and their total per hundred words."""
         pieces = (text or "").split()
-        symbols = list(chain.from_iterable(filter(None, map(self.__getitem__, pieces))))
+        found = [(at, symbols) for at, symbols in enumerate(map(self.__getitem__, pieces)) if symbols]
         total = 0.0
-        if any(s in (INSULT, HARM) for s, _ in symbols):
-            state, arcs, held = self.start, self.arcs, {INSULT: 0.0, HARM: 0.0}
-            for symbol, weight in [*symbols, (CLAUSE_END, 0.0)]:
-                if symbol == CLAUSE_END:
-                    total += sum(RELEASED[state[0]][s] * w for s, w in held.items())
-                    state, held = self.start, {INSULT: 0.0, HARM: 0.0}
-                    continue
-                state, factor = arcs[state, symbol]
-                if symbol in held:
-                    held[symbol] += factor * weight
+        if any(s in (INSULT, HARM) for _, symbols in found for s, _ in symbols):
+            state, arcs, insults, harm, before = self.start, self.arcs, 0.0, 0.0, 0
+            for at, symbols in [*found, (len(pieces), [(CLAUSE_END, 0.0)])]:
+                if at - before > NEARBY + 1:
+                    state, _ = arcs[state, GAP]
+                before = at
+                for symbol, weight in symbols:
+                    if symbol == CLAUSE_END:
+                        total += INSULT_COUNTS[state[0]] * insults + harm * (state[1] == "hit")
+                        state, insults, harm = self.start, 0.0, 0.0
+                        continue
+                    state, factor = arcs[state, symbol]
+                    if symbol == INSULT:
+                        insults += factor * weight
+                    elif symbol == HARM:
+                        harm = max(harm, factor * weight)
         return 1.0, math.log1p(total), math.log1p(100 * total / (len(pieces) + 20))
 
 

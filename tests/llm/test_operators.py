@@ -277,9 +277,16 @@ def test_context_changes_the_weight_of_an_insult():
 def test_threats_and_insults_count_by_their_whole_clause():
     scorer = toxicity.ClauseScorer({"fool": 1.0}, {})  # made-up phrases
     weight = lambda text: scorer.features(text)[1]
-    for threat in ("I will kill you", "they will hurt you", "je vais te tuer", "te voy a matar"):
-        assert weight(threat) > 0
-    assert weight("they kill time. you wait") == 0
+    for threat in (
+        "I will kill you", "I am killing you", "they will hurt you", "If you stay I’ll kill you", "je te tue",
+        "je vais te tuer", "ich töte dich", "ich werde dich töten", "te mato", "te voy a matar", "voy a matarte",
+    ):
+        assert weight(threat) > weight("I won't kill you") > 0, threat
+    for harmless in (
+        "they kill time. you wait", "You beat me at chess", "your dog hurt its paw", "you hurt yourself",
+        "tu me frappes", "du schlägst mich", "you know the recipe says to burn the sugar", "",
+    ):
+        assert weight(harmless) == 0, harmless
     assert weight("what a fool you are") == weight("you fool") > weight("fool")
 
 
