@@ -30,8 +30,9 @@ MAX_SAMPLE = 40_000
 RECALL = 0.95
 TRIED_QUERIES = 100
 
-#: A list with more vectors than this is searched in slices, by several tasks.
+#: The most vectors of a list, and about the most queries, that are compared in one group.
 SLICE = 4000
+QUERIES = 4000
 
 
 class CentroidGraph:
@@ -140,6 +141,28 @@ def true_neighbours(vectors: DataFrame, asked: np.ndarray, k: int) -> list[Row]:
     return found.withColumn("rank", order).filter(F.col("rank") <= k).collect()
 
 
+def best_in_list(queries: np.ndarray, vectors: np.ndarray, keys: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Each query's ``k`` best vectors: row numbers of queries, keys and exact scores.
+
+    One matrix product finds the candidates. Its rounding depends on the shape of the matrices, so
+    they are scored again one by one, and those that rounding may have put behind are kept.
+    """
+    found = []
+    longest = np.sqrt((vectors**2).sum(axis=1).max())
+    for at in range(0, len(queries), 500):
+        part = queries[at : at + 500]
+        scores = part @ vectors.T
+        last = max(scores.shape[1] - k, 0)
+        least = np.partition(scores, last, axis=1)[:, last] - 1e-12 * longest * np.linalg.norm(part, axis=1)
+        row, column = np.nonzero(scores >= least[:, None])
+        exact = (vectors[column] * part[row]).sum(axis=1)
+        order = np.lexsort((keys[column], -exact, row))
+        row, column, exact = row[order], column[order], exact[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        found.append((row[best] + at, keys[column[best]], exact[best]))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 20, lists: int = 48, ratio: float = 1.6, copies: int = 4
 ) -> DataFrame:
@@ -195,13 +218,13 @@ def nearest_neighbours(
                     part = whole.iloc[at : at + 1000]
                     found, near = near_lists(held, part["embedding"], width, reach, query)
                     row, column = np.nonzero(near)
-                    yield part.iloc[row].assign(list=found[row, column])
+                    kept = part[["query"]] if query else part
+                    yield kept.iloc[row].assign(list=found[row, column])
 
         return run
 
     posted = settle(distinct.mapInPandas(assign(copies, 1.15, False), with_list(distinct)))
     slices = posted.groupBy("list").agg(F.ceil(F.count("*") / SLICE).alias("slices"))
-    posted = posted.join(slices, "list").withColumn("slice", F.pmod(F.xxhash64("key"), "slices")).drop("slices")
 
     asked = usable_vectors(queries).groupBy("embedding").agg(F.min("vec_id").alias("query"))
     asked = settle(asked)
@@ -221,24 +244,33 @@ def nearest_neighbours(
                 ratio = float("inf")
                 break
             lists, ratio = min(count, lists * 5 // 4 + 1), ratio * 1.1
-    probes = asked.mapInPandas(assign(lists, ratio, True), with_list(asked))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
-    probes = probes.join(slices, "list").withColumn("slice", every).drop("slices")
+    probes = settle(asked.mapInPandas(assign(lists, ratio, True), "query long, list long"))
+
+    # A list's vectors and its queries are both split, and every slice meets every block once.
+    blocks = probes.groupBy("list").agg(F.ceil(F.count("*") / QUERIES).alias("blocks"))
+    parts = slices.join(blocks, "list")
+
+    def each(count: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    posted = posted.join(parts, "list").select(
+        "list", F.pmod(F.xxhash64("key"), "slices").alias("slice"), each("blocks").alias("block"), "key", "embedding"
+    )
+    probes = probes.join(parts, "list").select(
+        "list", each("slices").alias("slice"), F.pmod(F.xxhash64("query"), "blocks").alias("block"), "query"
+    )
+    probes = probes.join(asked, "query")
 
     def compare(wanted: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(wanted) and len(listed):
-            x = np.stack(listed["embedding"].to_numpy())
-            keys = listed["key"].to_numpy()
-            for query, vector in zip(wanted["query"], wanted["embedding"], strict=True):
-                scores = (x * vector).sum(axis=1)
-                best = np.lexsort((keys, -scores))[: k + 1]
-                found.append(pd.DataFrame({"query": query, "key": keys[best], "score": scores[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query": [], "key": [], "score": []})
+        if not len(wanted) or not len(listed):
+            return pd.DataFrame({"query": [], "key": [], "score": []})
+        asking, x = (np.stack(side["embedding"].to_numpy()) for side in (wanted, listed))
+        row, key, score = best_in_list(asking, x, listed["key"].to_numpy(), k + 1)
+        return pd.DataFrame({"query": wanted["query"].to_numpy()[row], "key": key, "score": score})
 
     pairs = (
-        probes.groupBy("list", "slice")
-        .cogroup(posted.groupBy("list", "slice"))
+        probes.groupBy("list", "slice", "block")
+        .cogroup(posted.groupBy("list", "slice", "block"))
         .applyInPandas(compare, "query long, key long, score double")
         .groupBy("query", "key")
         .agg(F.max("score").alias("score"))

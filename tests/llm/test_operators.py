@@ -306,6 +306,18 @@ def test_nearest_neighbours_equal_brute_force(spark):
     assert vector_search.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_crowded_lists_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SLICE", 30)
+    monkeypatch.setattr(vector_search, "QUERIES", 20)
+    vectors = np.random.default_rng(6).integers(-2, 3, size=(300, 3)).astype(float)  # many ties and copies
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): r.vec_id for r in vector_search.nearest_neighbours(table, table, k=7).collect()}
+    scores = vectors @ vectors.T
+    for query in np.flatnonzero(vectors.any(axis=1)):
+        order = sorted((-scores[query, i], i) for i in np.flatnonzero(vectors.any(axis=1)) if i != query)
+        assert [found[query, rank] for rank in range(1, 8)] == [i for _, i in order[:7]]
+
+
 def test_most_neighbours_are_found_among_hundreds_of_lists(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "LIST_SIZE", 25)  # 800 lists
     vectors = np.random.default_rng(5).normal(size=(20_000, 64))
