@@ -142,14 +142,20 @@ def inventory_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot_ops.sort_by_site(_snapshot(Fleet(spark, tables_dir)))
 
 
-def update_snapshot(spark: SparkSession, tables_dir: str, log_folder: str, table_path: str) -> DataFrame:
+def update_snapshot(
+    spark: SparkSession, tables_dir: str, log_folder: str | None = None, table_path: str | None = None
+) -> DataFrame:
     """Refresh the snapshot kept at ``table_path`` from the log files that are new in ``log_folder``.
 
+    By default the table is new and the files are those of the reading log.
+
     Returns the rows of ``inventory_snapshot`` over all files so far, with ``applied_in``, the run
     that brought each reading. Names come from the tables in ``tables_dir`` as they are now.
     """
     fleet = Fleet(spark, tables_dir)
-    latest = snapshot_table.apply_new_files(spark, table_path, log_folder)
+    latest = snapshot_table.apply_new_files(
+        spark, table_path or fresh_path(spark, "snapshot"), log_folder or fleet.path("inventory_log")
+    )
     named = snapshot_ops.attach_storage(latest, fleet.storage_units, keep=["applied_in"])
     rows = snapshot_ops.attach_sites(named, fleet.sites)
     return rows.select(*[c for c in rows.columns if c != "applied_in"], "applied_in")

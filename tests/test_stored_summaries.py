@@ -58,6 +58,14 @@ def test_a_run_that_failed_is_repeated(spark, scratch_dir):
     assert latest(apply_new_files(spark, table, folder)) == [(5, 50.0, 2)]
 
 
+def test_a_new_table_holds_the_snapshot_of_the_whole_log(spark):
+    tables = os.path.join(data_dir(), "odd")
+    found = jobs.update_snapshot(spark, tables)
+    assert {r.applied_in for r in found.where("site_id IS NOT NULL").collect()} == {1}
+    whole = jobs.inventory_snapshot(spark, tables)
+    assert sorted(map(repr, found.drop("applied_in").collect())) == sorted(map(repr, whole.collect()))
+
+
 def exact(values, percent):
     return values[max(0, math.ceil(percent * len(values) / 100) - 1)]
 
