@@ -94,11 +94,15 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
 
 
 def _join_variants(variants: DataFrame, segments: list[range], distance: int) -> DataFrame:
-    """Equality join on the variants; the distance is verified within the join."""
+    """Equality join on the variants; the distance is verified within the join.
+
+    A table of fingerprints can look small enough to broadcast, but its variants are many times
+    as many rows, so they are always merged.
+    """
     a, b = variants.alias("a"), variants.alias("b")
     different = F.col("a.simhash").bitwiseXOR(F.col("b.simhash"))
     return a.join(
-        b,
+        b.hint("merge"),
         (F.col("a.bit") == F.col("b.bit"))
         & (F.col("a.masked") == F.col("b.masked"))
         & (F.col("a.simhash") < F.col("b.simhash"))
