@@ -103,6 +103,12 @@ def test_near_fingerprints_are_linked_exactly(spark, monkeypatch, crowded):
     assert groups(found) == groups(near)
 
 
+def test_variants_of_fingerprints_are_not_broadcast(spark, capsys):
+    simhash.near_links(spark.range(9).selectExpr("id", "5 * id AS simhash")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicate_groups_of_odd_rows(documents, nothing):
     found = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(documents).collect()}
     assert found[0] == found[1] == found[2] == 0 and found[5] == 4 and found[3] == 3
